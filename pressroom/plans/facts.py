@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.plans.dimensions import vendor_lookup
-from pressroom.schemas import AVERAGED, CONFORMED, GRAIN, SUMMED, UNKNOWN
+from pressroom.schemas import AVERAGED, CONFORMED, GRAIN, MEASURES, SUMMED, UNKNOWN
 
 
 def _known_by(members: DataFrame, b: str) -> Column:
@@ -148,8 +148,8 @@ def fact_rollup(conformed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     valid = ((F.col("edid").isNotNull() | F.col("typ").isNotNull())
              & F.col("channel_code").isNotNull() & F.col("dc_id").isNotNull())
-    aggs = [F.sum(c).cast(ROLLUP_TYPES[c]).alias(c) for c in SUMMED]
-    aggs += [F.avg(c).cast("double").alias(c) for c in AVERAGED]
+    aggs = [(F.sum(c) if c in SUMMED else F.avg(c)).cast(ROLLUP_TYPES[c]).alias(c)
+            for c in MEASURES]
     return conformed.where(valid).groupBy(*by, *GRAIN).agg(*aggs)
 
 

@@ -95,7 +95,9 @@ FACT_KEYS = ["time_id", "dc_id", "product_id", "channel_id", "vendor_id"]
 SUMMED = ["printrun", "binding_cost", "units_sold", "revenue", "returns_count"]
 AVERAGED = ["unit_price", "discount", "temperature", "humidity", "vendor_score",
             "gross_margin_pct"]
-MEASURES = SUMMED + AVERAGED
+# The fact's eleven measures in table order.
+MEASURES = ["printrun", "binding_cost", "units_sold", "unit_price", "discount", "revenue",
+            "returns_count", "temperature", "humidity", "vendor_score", "gross_margin_pct"]
 
 # Columns of a conformed feed row, ready for the roll-up.
 CONFORMED = [
