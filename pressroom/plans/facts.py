@@ -148,8 +148,8 @@ def fact_rollup(conformed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     valid = ((F.col("edid").isNotNull() | F.col("typ").isNotNull())
              & F.col("channel_code").isNotNull() & F.col("dc_id").isNotNull())
-    aggs = [(F.sum(c) if c in SUMMED else F.avg(c)).cast(ROLLUP_TYPES[c]).alias(c)
-            for c in MEASURES]
+    aggs = [(F.sum(c) if c in SUMMED else F.avg(F.col(c).cast("double")))
+            .cast(ROLLUP_TYPES[c]).alias(c) for c in MEASURES]
     return conformed.where(valid).groupBy(*by, *GRAIN).agg(*aggs)
 
 
