@@ -46,7 +46,9 @@ from pressroom.plans.warehouse import (
 from pressroom.schemas import SUMMED
 from pressroom.sources import landing
 from pressroom.sources.current import current_lines
-from pressroom.sources.tables import INPUT_TABLES, Feeds, read_feeds, read_table, table_path
+from pressroom.sources.tables import INPUT_TABLES, read_feeds, read_table, table_path
+from pressroom.streaming import ingest, totals
+from pressroom.streaming import warehouse as stream_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -579,3 +581,29 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def units_by_channel_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units with sale dates as rows and channels CH001 to CH010 as columns."""
     return extracts.units_by_channel_pivot(_sales_extract_rows(spark, data_dir))
+
+
+# --- streams ----------------------------------------------------------------------------
+
+def _stream_root(spark: SparkSession, data_dir: str, job: str) -> str:
+    return f"{_root(spark)}/streams/{data_key(spark, data_dir)}/{job}"
+
+
+def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage landed files as a stream; per file load, the number of data lines staged."""
+    staged = ingest.ingest_landing(spark, data_dir, _stream_root(spark, data_dir, "ingest"))
+    return ingest.staged_line_counts(staged)
+
+
+def stream_daily_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running units and revenue per sale date from the sales stream, late lines apart."""
+    return totals.running_sales_totals(spark, data_dir,
+                                       _stream_root(spark, data_dir, "sales_totals"))
+
+
+def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the star current from the feed streams, one complete landing day at a time."""
+    root = _stream_root(spark, data_dir, "fact_upsert")
+    store = WarehouseStore(spark, f"{root}/warehouse")
+    _, star = stream_warehouse.stream_fact_upsert(spark, data_dir, root, store)
+    return fact_by_grain(star)

@@ -173,6 +173,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _Fs(spark, path).exists(path)
 
 
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    return _Fs(spark, path).children(path)
+
+
 def input_stamp(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
     """Size and modification time of each input path, to tell data sets apart."""
     fs = _Fs(spark, paths[0])
