@@ -607,3 +607,17 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = WarehouseStore(spark, f"{root}/warehouse")
     _, star = stream_warehouse.stream_fact_upsert(spark, data_dir, root, store)
     return fact_by_grain(star)
+
+
+def units_by_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units with sale dates as rows and product types as columns."""
+    return extracts.units_by_type_pivot(_sales_extract_rows(spark, data_dir))
+
+
+def channel_date_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units with channels as rows and the last fourteen sale dates as columns."""
+    import datetime as _dt
+
+    rows = _sales_extract_rows(spark, data_dir)
+    end = rows.agg(F.max("date_stamp")).collect()[0][0]
+    return extracts.channel_date_matrix(rows, end - _dt.timedelta(days=13), end)

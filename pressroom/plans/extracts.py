@@ -125,3 +125,28 @@ def units_by_channel_pivot(extract: DataFrame, channels: Sequence[str] = DEFAULT
     out = extract.groupBy("date_stamp").pivot("channel_code", list(channels)) \
                  .agg(F.sum("quantity_sold"))
     return out.select("date_stamp", *[F.col(c).cast("bigint").alias(c) for c in channels])
+
+
+PRODUCT_TYPES = ["Hardcover", "Paperback", "e-Book"]
+
+
+def units_by_type_pivot(extract: DataFrame, types: Sequence[str] = PRODUCT_TYPES) -> DataFrame:
+    """Units with sale dates as rows and the given product types as columns (NULL when none)."""
+    out = extract.groupBy("date_stamp").pivot("product_type", list(types)) \
+                 .agg(F.sum("quantity_sold"))
+    return out.select("date_stamp", *[F.col(f"`{t}`").cast("bigint").alias(t) for t in types])
+
+
+def channel_date_matrix(extract: DataFrame, start, end) -> DataFrame:
+    """Units with channels as rows and each date from ``start`` to ``end`` as a column.
+
+    The date range bounds the width; dates without sales are NULL columns.
+    """
+    import datetime as _dt
+
+    days = [start + _dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    names = [d.isoformat() for d in days]
+    rows = extract.where(F.col("date_stamp").between(F.lit(start), F.lit(end))) \
+                  .withColumn("__day", F.date_format("date_stamp", "yyyy-MM-dd"))
+    out = rows.groupBy("channel_code").pivot("__day", names).agg(F.sum("quantity_sold"))
+    return out.select("channel_code", *[F.col(f"`{n}`").cast("bigint").alias(n) for n in names])

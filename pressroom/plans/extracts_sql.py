@@ -41,3 +41,7 @@ FROM sales_extract GROUP BY date_stamp"""
 UNITS_BY_CHANNEL_PIVOT_SQL = f"WITH {SALES_EXTRACT_CTES}\n" + "SELECT date_stamp, " + ", ".join(
     f"CAST(sum(quantity_sold) FILTER (WHERE channel_code = 'CH{i:03d}') AS BIGINT) AS CH{i:03d}"
     for i in range(1, 11)) + "\nFROM sales_extract GROUP BY date_stamp"
+
+UNITS_BY_TYPE_PIVOT_SQL = f"WITH {SALES_EXTRACT_CTES}\n" + "SELECT date_stamp, " + ", ".join(
+    f"CAST(sum(quantity_sold) FILTER (WHERE product_type = '{t}') AS BIGINT) AS \"{t}\""
+    for t in ["Hardcover", "Paperback", "e-Book"]) + "\nFROM sales_extract GROUP BY date_stamp"

@@ -223,3 +223,20 @@ FROM (
                COALESCE(sum(units_sold), 0) AS units, COALESCE(sum(revenue), 0) AS rev,
                COALESCE(sum(returns_count), 0) AS rv FROM fact) ft
 )""")
+NULL_KEY_AUDIT_SQL = _with("""
+SELECT count(*) FILTER (WHERE dt IS NULL) AS null_time_id,
+       count(*) FILTER (WHERE dc_id IS NULL) AS null_dc_id,
+       count(*) FILTER (WHERE edid IS NULL AND typ IS NULL) AS null_product_id,
+       count(*) FILTER (WHERE channel_code IS NULL) AS null_channel_id
+FROM fact""")
+ORPHAN_KEY_AUDIT_SQL = _with("""
+SELECT count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_time t WHERE t.dt = f.dt)) AS bad_time_fk,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_dc d WHERE d.dc_id = f.dc_id)) AS bad_dc_fk,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_product p
+                                           WHERE p.edid IS NOT DISTINCT FROM f.edid
+                                             AND p.typ IS NOT DISTINCT FROM f.typ)) AS bad_product_fk,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_channel c
+                                           WHERE c.channel_code = f.channel_code)) AS bad_channel_fk,
+       count(*) FILTER (WHERE f.vendor_id IS NOT NULL AND NOT EXISTS (
+                          SELECT 1 FROM dim_vendor v WHERE v.vendor_id = f.vendor_id)) AS bad_vendor_fk
+FROM fact f""")
