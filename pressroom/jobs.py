@@ -13,8 +13,10 @@ control values (landing days, a cut time, constraint counts).
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import logging
+import pathlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,10 +57,21 @@ log = logging.getLogger(__name__)
 
 # --- inputs, stores and output folders ---------------------------------------------------
 
+@functools.cache
+def logic_key() -> str:
+    """A short key of this library's code, so a store built by other code is not reused."""
+    package = pathlib.Path(__file__).resolve().parent
+    digest = hashlib.sha256()
+    for path in sorted(package.rglob("*.py")):
+        digest.update(str(path.relative_to(package)).encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def data_key(spark: SparkSession, data_dir: str) -> str:
-    """A short key of the input data set: its path, sizes and modification times."""
+    """A short key of the input data set (path, sizes, modification times) and the code."""
     stamps = input_stamp(spark, [table_path(data_dir, t) for t in INPUT_TABLES])
-    return hashlib.sha256(repr(stamps).encode()).hexdigest()[:16]
+    return hashlib.sha256(repr((stamps, logic_key())).encode()).hexdigest()[:16]
 
 
 def _root(spark: SparkSession) -> str:

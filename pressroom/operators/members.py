@@ -36,13 +36,6 @@ def literal_row(spark, row: Mapping[str, object], schema) -> DataFrame:
     ])
 
 
-def seed_member(df: DataFrame, row: Mapping[str, object], key: str) -> DataFrame:
-    """Add a literal member unless its key already occurs."""
-    seed = literal_row(df.sparkSession, row, df.schema)
-    missing = seed.join(df.select(key), on=key, how="left_anti")
-    return df.unionByName(missing)
-
-
 def new_members(candidates: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFrame:
     """Candidates whose natural key is absent from ``existing`` (NULL equals NULL)."""
     cond = [candidates[k].eqNullSafe(existing[k]) for k in key]

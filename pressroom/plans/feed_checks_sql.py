@@ -150,3 +150,42 @@ LENGTH_AUDIT_SQL = ("WITH " + CURRENT.format(feed="daily_feed") + ","
                         f"FROM {_STAGE_TABLES[src]}"
                         for src, cols in STAGING_SIZES.items() for c, n in cols))
 
+
+
+def _reasons(conds: dict[str, str]) -> str:
+    items = ", ".join(f"CASE WHEN COALESCE({c}, false) THEN '{r}' END" for r, c in conds.items())
+    return f"list_sort(list_distinct(list_filter([{items}], lambda x: x IS NOT NULL)))"
+
+
+_DAILY_REASONS = _reasons({
+    "bad_date": f"{wdate(nobom('dateid_raw'))} IS NULL",
+    "bad_units": "NULLIF(misc1, '') IS NOT NULL AND units IS NULL",
+    "negative": "pd < 0 OR bc < 0 OR units < 0",
+    "out_of_range": "hmd NOT BETWEEN 0 AND 100",
+    "imputed": "tmp IS NULL OR hmd IS NULL OR hmd NOT BETWEEN 0 AND 100",
+    "missing": f"rv IS NULL OR pd IS NULL OR bc IS NULL OR NULLIF(misc1, '') IS NULL "
+               f"OR rev IS NULL OR vscr IS NULL OR {nobom('dateid_raw')} IS NULL "
+               f"OR NULLIF(trim(typ), '') IS NULL OR {nobom('stncode')} IS NULL",
+})
+_SALES_REASONS = _reasons({
+    "bad_date": f"{wdate(nobom('datestamp_raw'))} IS NULL",
+    "negative": "pd < 0 OR bc < 0 OR tqty < 0 OR uprice < 0 OR dscnt < 0",
+    "out_of_range": "abs(dscnt) > 1",
+    "imputed": "uprice IS NULL",
+    "missing": f"pd IS NULL OR bc IS NULL OR vscr IS NULL OR tqty IS NULL OR dscnt IS NULL "
+               f"OR {nobom('datestamp_raw')} IS NULL OR NULLIF(edid, '') IS NULL "
+               f"OR NULLIF(trim(typ), '') IS NULL OR NULLIF(curr, '') IS NULL "
+               f"OR NULLIF(chnl, '') IS NULL OR NULLIF(sale_num, '') IS NULL",
+})
+
+VALIDATE_FEED_LINES_SQL = ("WITH " + CURRENT.format(feed="daily_feed") + ","
+                           + CURRENT.format(feed="sales_feed") + """,
+daily_read AS (
+  SELECT *, CASE WHEN regexp_full_match(NULLIF(misc1, ''), '-?[0-9]+\\.?[0-9]*')
+                 THEN TRY_CAST(misc1 AS DECIMAL(18,4)) END AS units
+  FROM cur_daily_feed)
+SELECT * FROM (
+  SELECT 'daily' AS feed, file_name, row_num, """ + _DAILY_REASONS + """ AS reasons FROM daily_read
+  UNION ALL
+  SELECT 'sales', file_name, row_num, """ + _SALES_REASONS + """ FROM cur_sales_feed)
+WHERE len(reasons) > 0""")

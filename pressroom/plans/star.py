@@ -6,6 +6,7 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pressroom.schemas import GRAIN, MEASURES
 
@@ -58,15 +59,25 @@ class Star:
         return Star(**{**self.tables(), **tables})
 
 
+_SCHEMAS: dict[str, StructType] = {}
+
+
+def table_schema(spark: SparkSession, name: str) -> StructType:
+    """The stored schema of a star table (parsed once per process)."""
+    if name not in _SCHEMAS:
+        _SCHEMAS[name] = spark.createDataFrame([], TABLE_SCHEMAS[name]).schema
+    return _SCHEMAS[name]
+
+
 def conform_to(df: DataFrame, name: str) -> DataFrame:
     """Select and cast a table's columns in its stored order and types."""
-    schema = df.sparkSession.createDataFrame([], TABLE_SCHEMAS[name]).schema
+    schema = table_schema(df.sparkSession, name)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def empty_star(spark: SparkSession) -> Star:
-    return Star(**{name: spark.createDataFrame([], schema)
-                   for name, schema in TABLE_SCHEMAS.items()})
+    return Star(**{name: spark.createDataFrame([], table_schema(spark, name))
+                   for name in TABLE_SCHEMAS})
 
 
 def fact_by_grain(star: Star) -> DataFrame:

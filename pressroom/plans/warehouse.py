@@ -29,7 +29,6 @@ from pressroom.operators.members import (
     literal_row,
     max_id,
     new_members,
-    seed_member,
 )
 from pressroom.operators.upsert import fact_upsert
 from pressroom.plans.audits import constraint_violations
@@ -101,16 +100,23 @@ def clean_feeds(feeds: Feeds, by: Sequence[str] = (), stage=_keep) -> Cleaned:
 
 def _with_seed(candidates: DataFrame, row: dict, key: str, by: Sequence[str],
                first: Column | None) -> DataFrame:
-    """Add a seeded member; a real member wins unless it first appears after the seed."""
-    if not by:
-        return seed_member(candidates, row, key)
+    """Add a seeded member unless a real one with that key exists.
+
+    The seed joins the candidates as one more row with a lower priority, and one row per key
+    is kept by a grouped ``min``; in a multi-batch load a real member that first appears
+    after the seed's batch loses to the seed, as it would when loading batch by batch.
+    """
     attrs = [c for c in candidates.columns if c not in (key, "first_batch")]
     seed = literal_row(candidates.sparkSession, row, candidates.select(key, *attrs).schema)
-    seed = seed.withColumns({"first_batch": first, "__seed": F.lit(1)})
-    both = candidates.withColumn("__seed", F.lit(0)).unionByName(seed)
-    pick = F.min(F.struct("first_batch", "__seed", *attrs)).alias("__m")
-    return both.groupBy(key).agg(pick).select(
-        key, *[F.col(f"__m.{c}").alias(c) for c in attrs], F.col("__m.first_batch").alias("first_batch"))
+    order = ["first_batch", "__seed"] if by else ["__seed"]
+    if by:
+        seed = seed.withColumn("first_batch", first)
+    both = candidates.withColumn("__seed", F.lit(0)).unionByName(seed.withColumn("__seed", F.lit(1)))
+    pick = F.min(F.struct(*order, *attrs)).alias("__m")
+    out = both.groupBy(key).agg(pick).select(key, *[F.col(f"__m.{c}").alias(c) for c in attrs],
+                                             *([F.col("__m.first_batch").alias("first_batch")]
+                                               if by else []))
+    return out
 
 
 def _as_of(existing: DataFrame, new: DataFrame, by: Sequence[str], batch_type) -> DataFrame:
@@ -175,6 +181,15 @@ def load_batches(existing: Star, feeds: Feeds, by: Sequence[str] = (),
                     ["edid", "typ"]),
         ["edid", "typ"], "product_id", max_id(existing.dim_product, "product_id"))
 
+    # The new members are small; storing them once lets every table below read them
+    # instead of recomputing the candidates from the cleaned feeds.
+    new_time = stage("new_dim_time", new_time)
+    new_dc = stage("new_dim_dc", new_dc)
+    new_author = stage("new_dim_author", new_author)
+    new_vendor = stage("new_dim_vendor", new_vendor)
+    new_channel = stage("new_dim_channel", new_channel)
+    new_product = stage("new_dim_product", new_product)
+
     def grown(old: DataFrame, new: DataFrame, name: str) -> DataFrame:
         return conform_to(old, name).unionByName(conform_to(new, name))
 

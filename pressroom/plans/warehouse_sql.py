@@ -240,3 +240,4 @@ SELECT count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM dim_time t WHERE t.dt =
        count(*) FILTER (WHERE f.vendor_id IS NOT NULL AND NOT EXISTS (
                           SELECT 1 FROM dim_vendor v WHERE v.vendor_id = f.vendor_id)) AS bad_vendor_fk
 FROM fact f""")
+LOAD_DIM_TIME_SQL = _with("SELECT * FROM dim_time")
