@@ -21,7 +21,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressroom.plans.star import REJECTED_SCHEMA, Star, conform_to
+from pressroom.plans.star import REJECTED_SCHEMA, Star, conform_to, table_schema
 from pressroom.schemas import STAR_TABLES
 
 MANIFEST = "_MANIFEST"
@@ -111,9 +111,36 @@ class WarehouseStore:
                 return version, json.loads(self._fs.read_text(marker))
         return None
 
-    def read(self, version: int) -> Star:
+    def manifest(self, version: int) -> dict:
+        return json.loads(self._fs.read_text(f"{self._dir(version)}/{MANIFEST}"))
+
+    def read(self, version: int, fact_parts: dict[str, int] | None = None) -> Star:
+        """The star of a version; its fact is assembled from the year partitions its
+        manifest names (``fact_parts``: year -> version holding that year's rows)."""
         base = self._dir(version)
-        return Star(**{name: self.spark.read.parquet(f"{base}/{name}") for name in STAR_TABLES})
+        if fact_parts is None:
+            fact_parts = self.manifest(version)["fact_parts"]
+        tables = {name: self.spark.read.parquet(f"{base}/{name}")
+                  for name in STAR_TABLES if name != "fact_production_sales"}
+        return Star(**tables, fact_production_sales=self.read_fact(fact_parts))
+
+    def read_fact(self, fact_parts: dict[str, int]) -> DataFrame:
+        """Union of year partitions kept by different versions; each group is read with its
+        own base path, so a filter on ``year_no`` still prunes partitions."""
+        by_version: dict[int, list[str]] = {}
+        for year, version in sorted(fact_parts.items()):
+            by_version.setdefault(int(version), []).append(year)
+        out = None
+        for version, years in sorted(by_version.items()):
+            base = f"{self._dir(version)}/fact_production_sales"
+            part = self.spark.read.option("basePath", base).parquet(
+                *[f"{base}/year_no={y}" for y in years])
+            part = conform_to(part, "fact_production_sales")
+            out = part if out is None else out.unionByName(part)
+        if out is None:
+            out = self.spark.createDataFrame(
+                [], table_schema(self.spark, "fact_production_sales"))
+        return out
 
     def read_staged(self, version: int, name: str) -> DataFrame:
         """An intermediate table the load kept (for example its cleaned feeds)."""
@@ -144,13 +171,16 @@ class Version:
         df.write.mode("errorifexists").parquet(path)
         return self.store.spark.read.parquet(path)
 
-    def publish(self, star: Star, rejected: DataFrame, manifest: dict, gate=None
-                ) -> tuple[int, Star]:
+    def publish(self, star: Star, rejected: DataFrame, manifest: dict, gate=None,
+                carried: dict[str, int] | None = None) -> tuple[int, Star]:
         """Write every table, check the written star, then mark the version complete.
 
-        ``gate`` receives the star as written (read back from storage, so the check does not
-        recompute the load) and returns violation counts; any non-zero count stops the load
-        before the manifest is written, so nothing is published.
+        The fact holds only the year partitions this load rewrote; ``carried`` names the
+        other years and the earlier versions that keep them, so an incremental load writes
+        the years it touches, not the whole fact. ``gate`` receives the star as written
+        (read back from storage, so the check does not recompute the load) and returns
+        violation counts; any non-zero count stops the load before the manifest is written,
+        so nothing is published.
         """
         for name, df in star.tables().items():
             df = conform_to(df, name)
@@ -160,11 +190,21 @@ class Version:
             else:
                 df.write.mode("errorifexists").parquet(f"{self.base}/{name}")
         rejected.write.mode("errorifexists").parquet(f"{self.base}/rejected_daily")
-        written = self.store.read(self.number)
+        years = [name.split("=", 1)[1] for name in
+                 self.store._fs.children(f"{self.base}/fact_production_sales")
+                 if name.startswith("year_no=")]
+        parts = {**(carried or {}), **{y: self.number for y in years}}
+        written = self.store.read(self.number, parts)
         if gate is not None:
-            violations = {k: v for k, v in gate(written).items() if v}
+            # Years carried from earlier versions passed the gate when they were written, and
+            # dimensions only grow, so their keys still resolve; the grain includes the date,
+            # so no grain spans two years. Checking the rewritten years is enough.
+            rewritten = written.replace(
+                fact_production_sales=self.store.read_fact({y: self.number for y in years}))
+            violations = {k: v for k, v in gate(rewritten).items() if v}
             if violations:
                 raise LoadRejected(violations)
+        manifest = {**manifest, "fact_parts": parts}
         self.store._fs.write_text(f"{self.base}/{MANIFEST}", json.dumps(manifest, sort_keys=True))
         return self.number, written
 

@@ -77,6 +77,7 @@ class Load:
     rejected: DataFrame
     conformed: DataFrame
     cleaned: Cleaned
+    touched_years: list[int]
 
 
 def _keep(name: str, df: DataFrame) -> DataFrame:
@@ -147,7 +148,8 @@ def load_batches(existing: Star, feeds: Feeds, by: Sequence[str] = (),
 
     Without ``by`` the lines form one batch stamped ``load_ts``. With ``by=["batch"]`` each
     batch is stamped with its latest ``load_time`` and batches apply in batch order.
-    ``stage`` stores intermediate tables (see ``clean_feeds``).
+    ``stage`` stores intermediate tables (see ``clean_feeds``). The returned fact holds the
+    year partitions the load touches (``touched_years``); other years are unchanged.
     """
     by = list(by)
     cleaned = clean_feeds(feeds, by, stage)
@@ -218,12 +220,26 @@ def load_batches(existing: Star, feeds: Feeds, by: Sequence[str] = (),
         rolled = rolled.withColumn("load_ts", load_ts if load_ts is not None
                                    else F.current_timestamp())
 
+    # Years the load can touch: those of its cleaned dates (a small list). Only these year
+    # partitions of the stored fact are read and rewritten; the others stay where they are.
+    touched = sorted(r[0] for r in daily.select(F.year("reading_dt"))
+                     .union(sales.select(F.year("sale_dt"))).distinct().collect())
+    stored = conform_to(existing.fact, "fact_production_sales") \
+        .where(F.col("year_no").isin(touched))
     incoming = _fact_rows(rolled, dims["dim_product"], dims["dim_channel"])
-    fact = fact_upsert(conform_to(existing.fact, "fact_production_sales"),
-                       conform_to(incoming, "fact_production_sales"))
+    fact = fact_upsert(stored, conform_to(incoming, "fact_production_sales"))
     star = Star(**dims, fact_production_sales=fact)
     rejected = rejected.select(*[c for c in rejected.columns if c not in by])
-    return Load(star=star, rejected=rejected, conformed=conformed, cleaned=cleaned)
+    return Load(star=star, rejected=rejected, conformed=conformed, cleaned=cleaned,
+                touched_years=touched)
+
+
+def _carried(store: WarehouseStore, version: int | None, touched: list[int]) -> dict[str, int]:
+    """Year partitions of a published version that a load leaves untouched."""
+    if version is None:
+        return {}
+    parts = store.manifest(version).get("fact_parts", {})
+    return {y: v for y, v in parts.items() if int(y) not in set(touched)}
 
 
 def latest_load_time(feeds: Feeds) -> Column:
@@ -259,7 +275,8 @@ def incremental_load(store: WarehouseStore, batch: Feeds, load_ts=None,
     version = store.begin()
     load = load_batches(existing, batch, load_ts=stamp, stage=version.stage)
     info = {"kind": "incremental", **(manifest or {})}
-    return version.publish(load.star, load.rejected, info, gate=constraint_violations)
+    return version.publish(load.star, load.rejected, info, gate=constraint_violations,
+                           carried=_carried(store, latest[0], load.touched_years))
 
 
 def load_day(col: str = "load_time") -> Column:
@@ -315,7 +332,9 @@ def replay_by_load_day(store: WarehouseStore, feeds: Feeds, days_per_commit: int
         load = load_batches(existing, _day_range(feeds, done, chunk[-1]), by=[BATCH],
                             stage=version.stage)
         manifest = {"kind": "replay", "applied_through": chunk[-1].isoformat()}
-        result = version.publish(load.star, load.rejected, manifest, gate=constraint_violations)
+        carried = _carried(store, result[0] if result else None, load.touched_years)
+        result = version.publish(load.star, load.rejected, manifest, gate=constraint_violations,
+                                 carried=carried)
         done = chunk[-1]
         commits += 1
         if stop_after is not None and commits >= stop_after and pending:
