@@ -163,6 +163,14 @@ class Version:
         self.store = store
         self.number = number
         self.base = store._dir(number)
+        self._written: set[str] = set()
+
+    def write_table(self, name: str, df: DataFrame) -> DataFrame:
+        """Write one of the version's star tables ahead of ``publish`` and read it back, so
+        later tables of the same load read it instead of recomputing it."""
+        conform_to(df, name).write.mode("errorifexists").parquet(f"{self.base}/{name}")
+        self._written.add(name)
+        return self.store.spark.read.parquet(f"{self.base}/{name}")
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate table of this load and read it back, cutting the lineage so
@@ -183,6 +191,8 @@ class Version:
         so nothing is published.
         """
         for name, df in star.tables().items():
+            if name in self._written:
+                continue
             df = conform_to(df, name)
             if name == "fact_production_sales":
                 df.sortWithinPartitions("year_no", "time_id").write.mode("errorifexists") \

@@ -143,13 +143,14 @@ def _fact_rows(rolled: DataFrame, products: DataFrame, channels: DataFrame) -> D
 
 
 def load_batches(existing: Star, feeds: Feeds, by: Sequence[str] = (),
-                 load_ts: Column | None = None, stage=_keep) -> Load:
+                 load_ts: Column | None = None, stage=_keep, write_table=_keep) -> Load:
     """Apply feed lines to ``existing`` with insert-only dimensions and a replacing upsert.
 
     Without ``by`` the lines form one batch stamped ``load_ts``. With ``by=["batch"]`` each
     batch is stamped with its latest ``load_time`` and batches apply in batch order.
-    ``stage`` stores intermediate tables (see ``clean_feeds``). The returned fact holds the
-    year partitions the load touches (``touched_years``); other years are unchanged.
+    ``stage`` stores intermediate tables (see ``clean_feeds``) and ``write_table`` the final
+    dimensions, which the fact then reads. The returned fact holds the year partitions the
+    load touches (``touched_years``); other years are unchanged.
     """
     by = list(by)
     cleaned = clean_feeds(feeds, by, stage)
@@ -183,32 +184,32 @@ def load_batches(existing: Star, feeds: Feeds, by: Sequence[str] = (),
                     ["edid", "typ"]),
         ["edid", "typ"], "product_id", max_id(existing.dim_product, "product_id"))
 
-    # The new members are small; storing them once lets every table below read them
-    # instead of recomputing the candidates from the cleaned feeds.
-    new_time = stage("new_dim_time", new_time)
-    new_dc = stage("new_dim_dc", new_dc)
-    new_author = stage("new_dim_author", new_author)
-    new_vendor = stage("new_dim_vendor", new_vendor)
-    new_channel = stage("new_dim_channel", new_channel)
-    new_product = stage("new_dim_product", new_product)
-
-    def grown(old: DataFrame, new: DataFrame, name: str) -> DataFrame:
-        return conform_to(old, name).unionByName(conform_to(new, name))
+    def grown(name: str, new: DataFrame) -> DataFrame:
+        old = getattr(existing, name)
+        return write_table(name, conform_to(old, name).unionByName(conform_to(new, name)))
 
+    # Each dimension is written once; the fact below reads the stored dimensions.
     dims = {
-        "dim_time": grown(existing.dim_time, new_time, "dim_time"),
-        "dim_dc": grown(existing.dim_dc, new_dc, "dim_dc"),
-        "dim_author": grown(existing.dim_author, new_author, "dim_author"),
-        "dim_vendor": grown(existing.dim_vendor, new_vendor, "dim_vendor"),
-        "dim_channel": grown(existing.dim_channel, new_channel, "dim_channel"),
-        "dim_product": grown(existing.dim_product, new_product, "dim_product"),
+        "dim_time": grown("dim_time", new_time),
+        "dim_dc": grown("dim_dc", new_dc),
+        "dim_author": grown("dim_author", new_author),
+        "dim_vendor": grown("dim_vendor", new_vendor),
+        "dim_channel": grown("dim_channel", new_channel),
+        "dim_product": grown("dim_product", new_product),
     }
 
-    vendor_cols = ["vendor_id", "vendor_score"] + (["first_batch"] if by else [])
-    vendors = _as_of(existing.dim_vendor.select("vendor_id", "vendor_score"),
-                     new_vendor.select(*vendor_cols), by, batch_type)
-    dc_cols = ["dc_id"] + (["first_batch"] if by else [])
-    dcs = _as_of(existing.dim_dc.select("dc_id"), new_dc.select(*dc_cols), by, batch_type)
+    if by:
+        # A line of batch d sees the members known after batch d: keep the new vendors and
+        # DCs with the batch that first named them.
+        new_vendor = stage("new_dim_vendor", new_vendor.select("vendor_id", "vendor_score",
+                                                               "first_batch"))
+        new_dc = stage("new_dim_dc", new_dc.select("dc_id", "first_batch"))
+        vendors = _as_of(existing.dim_vendor.select("vendor_id", "vendor_score"), new_vendor,
+                         by, batch_type)
+        dcs = _as_of(existing.dim_dc.select("dc_id"), new_dc, by, batch_type)
+    else:
+        vendors = dims["dim_vendor"].select("vendor_id", "vendor_score")
+        dcs = dims["dim_dc"].select("dc_id")
 
     accepted, rejected = split_by_dc(assign_vendor(daily, vendors, by), dcs, by)
     conformed = conform_daily(accepted, by).unionByName(
@@ -259,7 +260,8 @@ def build_warehouse(store: WarehouseStore, feeds: Feeds, load_ts=None, input_key
     spark = feeds.daily.sparkSession
     stamp = F.lit(load_ts).cast("timestamp") if load_ts is not None else latest_load_time(feeds)
     version = store.begin()
-    load = load_batches(empty_star(spark), feeds, load_ts=stamp, stage=version.stage)
+    load = load_batches(empty_star(spark), feeds, load_ts=stamp, stage=version.stage,
+                        write_table=version.write_table)
     return version.publish(load.star, load.rejected, {"kind": "full", "input": input_key},
                            gate=constraint_violations)
 
@@ -273,7 +275,8 @@ def incremental_load(store: WarehouseStore, batch: Feeds, load_ts=None,
     existing = store.read(latest[0])
     stamp = F.lit(load_ts).cast("timestamp") if load_ts is not None else latest_load_time(batch)
     version = store.begin()
-    load = load_batches(existing, batch, load_ts=stamp, stage=version.stage)
+    load = load_batches(existing, batch, load_ts=stamp, stage=version.stage,
+                        write_table=version.write_table)
     info = {"kind": "incremental", **(manifest or {})}
     return version.publish(load.star, load.rejected, info, gate=constraint_violations,
                            carried=_carried(store, latest[0], load.touched_years))
@@ -299,22 +302,47 @@ def _day_range(feeds: Feeds, after: _dt.date | None, through: _dt.date) -> Feeds
     return feeds.map(cut)
 
 
-def landing_days(feeds: Feeds) -> list[_dt.date]:
-    """Distinct UTC landing days of the three feeds, in order (one small row per day)."""
+def landing_days(feeds: Feeds) -> list[tuple[_dt.date, int]]:
+    """UTC landing days of the three feeds with their line counts, in order (one small row
+    per day)."""
     days = (feeds.daily.select(load_day().alias("d"))
             .unionByName(feeds.sales.select(load_day().alias("d")))
-            .unionByName(feeds.meta.select(load_day().alias("d"))).distinct())
-    return sorted(r["d"] for r in days.collect())
-
-
-def replay_by_load_day(store: WarehouseStore, feeds: Feeds, days_per_commit: int = 31,
-                       stop_after: int | None = None) -> tuple[int, Star]:
+            .unionByName(feeds.meta.select(load_day().alias("d")))
+            .groupBy("d").count())
+    return sorted((r["d"], r["count"]) for r in days.collect())
+
+
+def plan_commits(days: list[tuple[_dt.date, int]], lines_per_commit: int,
+                 days_per_commit: int | None = None) -> list[list[_dt.date]]:
+    """Group consecutive landing days into commits of about ``lines_per_commit`` lines (at
+    least one day each, at most ``days_per_commit`` days when given)."""
+    commits: list[list[_dt.date]] = []
+    current: list[_dt.date] = []
+    lines = 0
+    for day, count in days:
+        full = current and (lines + count > lines_per_commit
+                            or (days_per_commit is not None and len(current) >= days_per_commit))
+        if full:
+            commits.append(current)
+            current, lines = [], 0
+        current.append(day)
+        lines += count
+    if current:
+        commits.append(current)
+    return commits
+
+
+def replay_by_load_day(store: WarehouseStore, feeds: Feeds, lines_per_commit: int = 5_000_000,
+                       days_per_commit: int | None = None, stop_after: int | None = None
+                       ) -> tuple[int, Star]:
     """Apply the feeds landing day by landing day, resuming after the last committed day.
 
-    Days are applied strictly in order, in commits of up to ``days_per_commit`` days; each
-    commit applies its days in one Spark job with per-day semantics and publishes a new
-    version whose manifest records the last day applied. A restart reads that manifest and
-    continues with the next day. ``stop_after`` ends the run after that many commits.
+    Days are applied strictly in order. Consecutive days are grouped into commits of about
+    ``lines_per_commit`` lines (and at most ``days_per_commit`` days); each commit applies
+    its days in one Spark job with per-day semantics and publishes a new version whose
+    manifest records the last day applied. A restart reads that manifest and continues with
+    the next day, so at most one commit's work is repeated. ``stop_after`` ends the run
+    after that many commits.
     """
     spark = feeds.daily.sparkSession
     days = landing_days(feeds)
@@ -322,22 +350,23 @@ def replay_by_load_day(store: WarehouseStore, feeds: Feeds, days_per_commit: int
     done = None
     if latest is not None and latest[1].get("kind") == "replay":
         done = _dt.date.fromisoformat(latest[1]["applied_through"])
-    pending = [d for d in days if done is None or d > done]
+    pending = [(d, n) for d, n in days if done is None or d > done]
     result = (latest[0], store.read(latest[0])) if latest is not None and done is not None else None
     commits = 0
-    while pending:
-        chunk, pending = pending[:days_per_commit], pending[days_per_commit:]
+    planned = plan_commits(pending, lines_per_commit, days_per_commit)
+    while planned:
+        chunk = planned.pop(0)
         existing = store.read(result[0]) if result else empty_star(spark)
         version = store.begin()
         load = load_batches(existing, _day_range(feeds, done, chunk[-1]), by=[BATCH],
-                            stage=version.stage)
+                            stage=version.stage, write_table=version.write_table)
         manifest = {"kind": "replay", "applied_through": chunk[-1].isoformat()}
         carried = _carried(store, result[0] if result else None, load.touched_years)
         result = version.publish(load.star, load.rejected, manifest, gate=constraint_violations,
                                  carried=carried)
         done = chunk[-1]
         commits += 1
-        if stop_after is not None and commits >= stop_after and pending:
+        if stop_after is not None and commits >= stop_after and planned:
             break
     if result is None:
         raise ValueError("no feed lines to replay")
@@ -365,7 +394,8 @@ def resume_load(store: WarehouseStore, feeds: Feeds, input_key: str, load_ts=Non
     spark = feeds.daily.sparkSession
     stamp = F.lit(load_ts).cast("timestamp") if load_ts is not None else latest_load_time(feeds)
     version = store.begin()
-    load = load_batches(empty_star(spark), feeds, load_ts=stamp, stage=version.stage)
+    load = load_batches(empty_star(spark), feeds, load_ts=stamp, stage=version.stage,
+                        write_table=version.write_table)
     return version.publish(load.star, load.rejected, {"kind": "full", "input": input_key},
                            gate=constraint_violations)
 
