@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType, StringType
 
 from pressroom.functions.dates import warehouse_date
 from pressroom.functions.text import empty_to_null, replace_literal, strip_bom, trim_spaces
@@ -38,6 +38,14 @@ def abs_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.withColumns({c: F.abs(c) for c in cols})
 
 
+def abs_all_numeric(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
+    """Flip negatives in every numeric column (line ids and other ``exclude`` columns kept)."""
+    skip = set(exclude)
+    cols = [f.name for f in df.schema.fields
+            if isinstance(f.dataType, NumericType) and f.name not in skip]
+    return abs_columns(df, cols)
+
+
 def reset_above(df: DataFrame, col: str, hi, value) -> DataFrame:
     """A value above ``hi`` becomes ``value`` (a discount above 1 becomes 0, not 1)."""
     c = F.col(col)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pressroom.functions.dates import mixed_date
 from pressroom.functions.numbers import EXTRACT_UNITS, guarded_decimal
 from pressroom.functions.text import replace_literal, strip_bom
-from pressroom.operators.cleanse import diluted_mean, impute
+from pressroom.operators.cleanse import abs_all_numeric, diluted_mean, impute
 
 # Mis-encoded product type as it arrives, and its repair.
 BROKEN_EBOOK = "eâ€‘Book"
@@ -55,17 +55,18 @@ def daily_extract(current: DataFrame) -> tuple[DataFrame, DataFrame]:
         (F.col("row_num") - 2).alias("row_index"),
         F.col("__date").alias("date_id"),
         F.col("stncode").alias("station_code"),
-        F.abs("pd").alias("print_run"),
-        F.abs("bc").alias("binding_cost"),
-        F.abs(units).alias("units_sold"),
-        F.abs("rv").alias("returns"),
-        F.abs("rev").alias("revenue"),
-        F.abs("tmp").alias("temperature_c"),
-        F.abs("hmd").alias("humidity_pct"),
-        F.abs("vscr").alias("vendor_score"),
+        F.col("pd").alias("print_run"),
+        F.col("bc").alias("binding_cost"),
+        units.alias("units_sold"),
+        F.col("rv").alias("returns"),
+        F.col("rev").alias("revenue"),
+        F.col("tmp").alias("temperature_c"),
+        F.col("hmd").alias("humidity_pct"),
+        F.col("vscr").alias("vendor_score"),
         replace_literal("typ", BROKEN_EBOOK, EBOOK).alias("product_type"),
         F.when(notes.isNull() | (notes == ""), F.lit("Nil")).otherwise(notes).alias("notes"),
     )
+    rows = abs_all_numeric(rows, exclude=["row_num", "row_index"])
     aside = df.where(F.col("__date").isNull()).drop("__date")
     return rows, aside
 

@@ -73,9 +73,17 @@ def _typed(df: DataFrame, extra: Sequence[str]) -> DataFrame:
     return df.select(*extra, *[F.col(c).cast(t).alias(c) for c, t in CONFORMED])
 
 
-def conform_daily(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Daily readings in fact shape: DC, product type, unknown channel, units from misc1."""
+def conform_daily(daily: DataFrame, by: Sequence[str] = (), units_from: str = "units_sold",
+                  with_margin: bool = True) -> DataFrame:
+    """Daily readings in fact shape: DC, product type, unknown channel, units from misc1.
+
+    ``units_from="rv"`` takes units from the returns column instead, and
+    ``with_margin=False`` leaves the daily margin NULL; both reproduce the original load
+    script's behaviour, which makes every DC's return rate 100% and the margin report
+    sales-only.
+    """
     rev = F.col("rev")
+    margin = margin_pct(rev, F.col("bc")) if with_margin else F.lit(None).cast("double")
     df = daily.select(
         *by, "file_name", "row_num",
         F.col("reading_dt").alias("dt"),
@@ -86,7 +94,7 @@ def conform_daily(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "vendor_id",
         F.col("pd").alias("printrun"),
         F.col("bc").alias("binding_cost"),
-        F.col("units_sold"),
+        F.col(units_from).alias("units_sold"),
         F.lit(None).alias("unit_price"),
         F.lit(None).alias("discount"),
         rev.alias("revenue"),
@@ -94,7 +102,7 @@ def conform_daily(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.col("tmp").alias("temperature"),
         F.col("hmd").alias("humidity"),
         F.col("vscr").alias("vendor_score"),
-        margin_pct(rev, F.col("bc")).alias("gross_margin_pct"),
+        margin.alias("gross_margin_pct"),
     )
     return _typed(df, by)
 
