@@ -9,8 +9,9 @@ from compare import same_rows
 from conftest import data_dir, duck
 from pressroom import jobs
 from pressroom.plans import cleansing_sql, extracts_sql, feed_checks_sql, reports_sql, warehouse_sql
+from pressroom.streaming import streams_sql
 
-MODULES = [cleansing_sql, warehouse_sql, reports_sql, feed_checks_sql, extracts_sql]
+MODULES = [cleansing_sql, warehouse_sql, reports_sql, feed_checks_sql, extracts_sql, streams_sql]
 
 CASES = sorted(
     (name[:-4].lower(), sql)
