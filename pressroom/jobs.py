@@ -634,3 +634,18 @@ def channel_date_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _sales_extract_rows(spark, data_dir)
     end = rows.agg(F.max("date_stamp")).collect()[0][0]
     return extracts.channel_date_matrix(rows, end - _dt.timedelta(days=13), end)
+
+
+def dc_return_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly and three-month return rate of each DC."""
+    return reports.dc_return_trend(_star(spark, data_dir))
+
+
+def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts, cost, revenue and mean margin per vendor."""
+    return reports.vendor_scorecard(_star(spark, data_dir))
+
+
+def currency_mix_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, units and unconverted revenue per channel and currency."""
+    return feed_checks.currency_mix_by_channel(clean_sales(spark, data_dir))

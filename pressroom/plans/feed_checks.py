@@ -327,3 +327,12 @@ def approx_hot_editions(sales_clean: DataFrame, min_share: float = 0.01) -> Data
     per_edition = sales_clean.groupBy("edid").agg(F.sum("tqty").cast("bigint").alias("units"))
     total = per_edition.agg(F.sum("units")).scalar()
     return per_edition.where(F.col("units") >= total * F.lit(min_share))
+
+
+def currency_mix_by_channel(sales_clean: DataFrame) -> DataFrame:
+    """Per channel and currency: lines, units and gross revenue, never converted."""
+    return sales_clean.groupBy("chnl", "curr").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("tqty").cast("bigint").alias("units"),
+        F.sum(sales_revenue(F.col("tqty"), F.col("uprice"))).cast(REPORT_DECIMAL)
+        .alias("gross_revenue"))

@@ -189,3 +189,8 @@ SELECT * FROM (
   UNION ALL
   SELECT 'sales', file_name, row_num, """ + _SALES_REASONS + """ FROM cur_sales_feed)
 WHERE len(reasons) > 0""")
+
+CURRENCY_MIX_BY_CHANNEL_SQL = f"WITH {CLEAN_SALES_CTES}\n" + """
+SELECT chnl, curr, count(*) AS lines, CAST(sum(tqty) AS BIGINT) AS units,
+       CAST(sum(CAST(tqty * uprice AS DECIMAL(18,4))) AS DECIMAL(38,4)) AS gross_revenue
+FROM clean_sales GROUP BY chnl, curr"""

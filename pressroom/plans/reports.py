@@ -8,7 +8,7 @@ ratio is divided once, after exact sums. Sorting is part of each report's result
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressroom.operators.windows import (
@@ -245,3 +245,39 @@ def margin_percentiles_by_region(star: Star, accuracy: int = 10000) -> DataFrame
     out = rows.groupBy("region").agg(F.count(F.lit(1)).alias("facts"), q.alias("__q"))
     return out.select("region", "facts", F.col("__q")[0].alias("p50"),
                       F.col("__q")[1].alias("p90"))
+
+
+def dc_return_trend(star: Star, months: int = 3) -> DataFrame:
+    """Per DC and month: returns over units, and the same over the DC's months within the
+    last ``months`` calendar months (sums of returns over sums of units, not a mean of
+    monthly rates). Months without facts are absent; the unknown DC is included."""
+    t = star.dim_time.select("time_id", "year_no", "month_no")
+    monthly = (star.fact.select("time_id", "dc_id", "units_sold", "returns_count")
+               .join(t, "time_id")
+               .groupBy("dc_id", "year_no", "month_no")
+               .agg(F.sum("units_sold").cast(REPORT_DECIMAL).alias("units_sold"),
+                    F.sum("returns_count").cast("bigint").alias("returns_count")))
+    index = F.col("year_no") * 12 + F.col("month_no")
+    w = Window.partitionBy("dc_id").orderBy(index).rangeBetween(1 - months, 0)
+    out = monthly.withColumns({
+        "returns_pct": _ratio(F.col("returns_count"), F.col("units_sold"), None, 100),
+        "__units": F.sum("units_sold").over(w),
+        "__returns": F.sum("returns_count").over(w),
+    })
+    out = out.withColumn("returns_pct_3m", _ratio(F.col("__returns"), F.col("__units"), None, 100))
+    return out.select("dc_id", "year_no", "month_no", "units_sold", "returns_count",
+                      "returns_pct", "returns_pct_3m")
+
+
+def vendor_scorecard(star: Star) -> DataFrame:
+    """Per vendor (the unknown vendor included): facts, binding cost, revenue and the plain
+    mean margin of its facts, with its name and score."""
+    v = star.dim_vendor.select("vendor_id", "vendor_name", "vendor_score")
+    per_vendor = star.fact.groupBy("vendor_id").agg(
+        F.count(F.lit(1)).alias("facts"),
+        F.sum("binding_cost").cast(REPORT_DECIMAL).alias("binding_cost"),
+        F.sum("revenue").cast(REPORT_DECIMAL).alias("revenue"),
+        F.avg("gross_margin_pct").alias("avg_margin_pct"))
+    return per_vendor.join(v, "vendor_id", "left").select(
+        "vendor_id", "vendor_name", "vendor_score", "facts", "binding_cost", "revenue",
+        "avg_margin_pct")

@@ -116,3 +116,23 @@ SELECT dc_id, year_no, month_no, count(*) AS facts,
          AS returns_pct,
        avg(gross_margin_pct) AS avg_margin_pct
 FROM fact_dims GROUP BY dc_id, year_no, month_no""")
+
+DC_RETURN_TREND_SQL = _with("""
+SELECT dc_id, year_no, month_no, units_sold, returns_count,
+       CASE WHEN units_sold <> 0 THEN CAST(returns_count AS DOUBLE) / CAST(units_sold AS DOUBLE) * 100 END
+         AS returns_pct,
+       CASE WHEN u3 <> 0 THEN CAST(r3 AS DOUBLE) / CAST(u3 AS DOUBLE) * 100 END AS returns_pct_3m
+FROM (SELECT *,
+             sum(units_sold) OVER w AS u3, sum(returns_count) OVER w AS r3
+      FROM (SELECT dc_id, year_no, month_no, CAST(sum(units_sold) AS DECIMAL(38,4)) AS units_sold,
+                   CAST(sum(returns_count) AS BIGINT) AS returns_count
+            FROM fact_dims GROUP BY dc_id, year_no, month_no)
+      WINDOW w AS (PARTITION BY dc_id ORDER BY year_no * 12 + month_no
+                   RANGE BETWEEN 2 PRECEDING AND CURRENT ROW))""")
+
+VENDOR_SCORECARD_SQL = _with("""
+SELECT f.vendor_id, v.vendor_name, v.vendor_score, count(*) AS facts,
+       CAST(sum(f.binding_cost) AS DECIMAL(38,4)) AS binding_cost,
+       CAST(sum(f.revenue) AS DECIMAL(38,4)) AS revenue, avg(f.gross_margin_pct) AS avg_margin_pct
+FROM fact f LEFT JOIN dim_vendor v ON f.vendor_id = v.vendor_id
+GROUP BY f.vendor_id, v.vendor_name, v.vendor_score""")
