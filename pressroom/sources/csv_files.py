@@ -34,3 +34,13 @@ def read_feed_csv(spark: SparkSession, paths: str | list[str], feed: str) -> Dat
         F.col("_metadata.file_modification_time").alias("load_time"),
         *[_typed_field(F.nullif(F.col(name), F.lit("")), dtype).alias(name)
           for name, dtype in fields])
+
+
+def read_headed_csv(spark: SparkSession, paths: str | list[str], schema=None) -> DataFrame:
+    """A CSV with its header on line 1. With ``schema`` the columns are read with those
+    types; without one every column is text (types are never inferred, which would need an
+    extra pass over the data). Empty fields are NULL; doubled quotes escape a quote."""
+    reader = spark.read.option("header", "true").option("quote", '"').option("escape", '"')
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.csv(paths)

@@ -204,3 +204,13 @@ def test_orphan_audit_counts_null_dc_but_not_null_vendor(spark):
     row = orphan_key_audit(star).collect()[0]
     assert (row.bad_time_fk, row.bad_dc_fk, row.bad_product_fk, row.bad_channel_fk,
             row.bad_vendor_fk) == (0, 1, 0, 0, 0)
+
+
+def test_report_sort_puts_nulls_highest_and_preview_takes_the_top(spark):
+    from pressroom.operators.ordering import preview_rows, sort_report
+
+    df = spark.createDataFrame([("a", 2), (None, 1), ("b", None)], "k string, v int")
+    asc = [r.k for r in sort_report(df, [("k", "asc")]).collect()]
+    desc = [r.v for r in sort_report(df, [("v", "desc")]).collect()]
+    assert asc == ["a", "b", None] and desc == [None, 2, 1]
+    assert [r.k for r in preview_rows(df.where("k is not null"), ["k"], 1).collect()] == ["a"]

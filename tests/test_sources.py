@@ -82,3 +82,15 @@ def test_sales_extract_csv_round_trip(spark):
     row = back.collect()[0]
     assert row["Product type"] == 'Quote "and", comma' and row["DateStamp"] == "2024-03-01"
     assert back.where(F.col("Unit price") == "1.5000").count() == 1
+
+
+def test_headed_csv_reads_text_unless_given_a_schema(spark):
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    with open(os.path.join(folder, "x.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write('a,b\r\n1,"x, ""y"""\r\n2,\r\n')
+    from pressroom.sources.csv_files import read_headed_csv
+
+    text = read_headed_csv(spark, folder).orderBy("a").collect()
+    assert [(r.a, r.b) for r in text] == [("1", 'x, "y"'), ("2", None)]
+    typed = read_headed_csv(spark, folder, "a int, b string").orderBy("a").collect()
+    assert [r.a for r in typed] == [1, 2]
