@@ -88,8 +88,11 @@ def with_group_values(df: DataFrame, values: Mapping[str, Column],
     if not values:
         return df
     if not by:
+        # One subquery for all values: project its struct once, then take its fields.
         row = df.agg(F.struct(*[v.alias(k) for k, v in values.items()])).scalar()
-        return df.withColumns({k: row.getField(k) for k in values})
+        df = df.withColumn("__group_values", row)
+        df = df.withColumns({k: F.col("__group_values").getField(k) for k in values})
+        return df.drop("__group_values")
     per_group = df.groupBy(*by).agg(*[v.alias(k) for k, v in values.items()])
     return df.join(per_group, on=list(by), how="left")
 
