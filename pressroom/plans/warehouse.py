@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -84,18 +85,35 @@ def _keep(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
+def _each(write, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Apply ``write(name, df)`` to independent tables, submitting their Spark jobs together.
+
+    Small tables leave most task slots idle one at a time; concurrent jobs of one session
+    share the executors, so the writes overlap instead of queueing.
+    """
+    if write is _keep or len(tables) < 2:
+        return {name: write(name, df) for name, df in tables.items()}
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(write, name, df) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def clean_feeds(feeds: Feeds, by: Sequence[str] = (), stage=_keep) -> Cleaned:
     """Current lines of each feed (per batch), cleansed by the warehouse's rules.
 
     ``stage(name, df)`` may store each cleaned feed and return the stored table, so that the
     dimensions and the fact read cleaned rows instead of repeating the cleansing.
     """
-    realigned = stage("realigned_meta", realign_meta(current_lines(feeds.meta, by), by))
+    kept = _each(stage, {
+        "realigned_meta": realign_meta(current_lines(feeds.meta, by), by),
+        "clean_daily": clean_daily(current_lines(feeds.daily, by), by),
+        "clean_sales": clean_sales(current_lines(feeds.sales, by), by),
+    })
     return Cleaned(
-        daily=stage("clean_daily", clean_daily(current_lines(feeds.daily, by), by)),
-        sales=stage("clean_sales", clean_sales(current_lines(feeds.sales, by), by)),
-        realigned=realigned,
-        meta=clean_meta(realigned, by),
+        daily=kept["clean_daily"],
+        sales=kept["clean_sales"],
+        realigned=kept["realigned_meta"],
+        meta=clean_meta(kept["realigned_meta"], by),
     )
 
 
@@ -186,24 +204,26 @@ def load_batches(existing: Star, feeds: Feeds, by: Sequence[str] = (),
 
     def grown(name: str, new: DataFrame) -> DataFrame:
         old = getattr(existing, name)
-        return write_table(name, conform_to(old, name).unionByName(conform_to(new, name)))
+        return conform_to(old, name).unionByName(conform_to(new, name))
 
     # Each dimension is written once; the fact below reads the stored dimensions.
-    dims = {
+    dims = _each(write_table, {
         "dim_time": grown("dim_time", new_time),
         "dim_dc": grown("dim_dc", new_dc),
         "dim_author": grown("dim_author", new_author),
         "dim_vendor": grown("dim_vendor", new_vendor),
         "dim_channel": grown("dim_channel", new_channel),
         "dim_product": grown("dim_product", new_product),
-    }
+    })
 
     if by:
         # A line of batch d sees the members known after batch d: keep the new vendors and
         # DCs with the batch that first named them.
-        new_vendor = stage("new_dim_vendor", new_vendor.select("vendor_id", "vendor_score",
-                                                               "first_batch"))
-        new_dc = stage("new_dim_dc", new_dc.select("dc_id", "first_batch"))
+        staged = _each(stage, {
+            "new_dim_vendor": new_vendor.select("vendor_id", "vendor_score", "first_batch"),
+            "new_dim_dc": new_dc.select("dc_id", "first_batch"),
+        })
+        new_vendor, new_dc = staged["new_dim_vendor"], staged["new_dim_dc"]
         vendors = _as_of(existing.dim_vendor.select("vendor_id", "vendor_score"), new_vendor,
                          by, batch_type)
         dcs = _as_of(existing.dim_dc.select("dc_id"), new_dc, by, batch_type)
