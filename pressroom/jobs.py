@@ -97,8 +97,16 @@ def published(spark: SparkSession, data_dir: str) -> tuple[WarehouseStore, int,
     latest = store.latest()
     if latest is not None:
         return store, latest[0], store.read(latest[0])
-    version, star = _build(store, read_feeds(spark, data_dir),
-                           input_key=data_key(spark, data_dir))
+    try:
+        version, star = _build(store, read_feeds(spark, data_dir),
+                               input_key=data_key(spark, data_dir))
+    except Exception:
+        # Another job may have loaded the same input at the same moment and taken the
+        # version folder; its published star is as good as ours.
+        latest = store.latest()
+        if latest is None:
+            raise
+        return store, latest[0], store.read(latest[0])
     return store, version, star
 
 

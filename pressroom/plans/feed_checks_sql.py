@@ -194,3 +194,38 @@ CURRENCY_MIX_BY_CHANNEL_SQL = f"WITH {CLEAN_SALES_CTES}\n" + """
 SELECT chnl, curr, count(*) AS lines, CAST(sum(tqty) AS BIGINT) AS units,
        CAST(sum(CAST(tqty * uprice AS DECIMAL(18,4))) AS DECIMAL(38,4)) AS gross_revenue
 FROM clean_sales GROUP BY chnl, curr"""
+
+
+# Column types of the input tables in simple SQL form, as the profile reports them.
+_PROFILE_TYPES = {
+    "daily_feed": ["string", "timestamp", "bigint", "string", "string", "bigint",
+                   "decimal(18,4)", "string", "bigint", "decimal(18,4)", "decimal(18,4)",
+                   "decimal(18,4)", "decimal(18,4)", "string", "string"],
+    "sales_feed": ["string", "timestamp", "bigint", "string", "string", "string", "string",
+                   "bigint", "decimal(18,4)", "string", "decimal(18,4)", "bigint",
+                   "decimal(18,4)", "decimal(18,4)", "string"],
+    "meta_feed": ["string", "timestamp", "bigint"] + ["string"] * 24,
+    "landing_lines": ["string", "bigint", "string", "timestamp"],
+    "data_dictionary": ["bigint", "string", "string", "string"],
+}
+_PROFILE_COLUMNS = {
+    "daily_feed": ["file_name", "load_time", "row_num", "dateid_raw", "stncode", "pd", "bc",
+                   "misc1", "rv", "rev", "tmp", "hmd", "vscr", "typ", "notes"],
+    "sales_feed": ["file_name", "load_time", "row_num", "sale_num", "datestamp_raw", "edid",
+                   "chnl", "tqty", "uprice", "curr", "dscnt", "pd", "bc", "vscr", "typ"],
+    "meta_feed": ["file_name", "load_time", "row_num", "station_id", "station_name",
+                  "station_region", "station_mgr", "address_raw", "vendor_id", "vendor_name",
+                  "vendor_score", "vendor_services_0_type", "vendor_services_0_qual",
+                  "vendor_services_1_type", "vendor_services_1_qual", "publication_ed",
+                  "publication_title", "publication_cat", "publication_lang",
+                  "publication_author", "author_id", "author_first_name", "author_last_name",
+                  "author_country", "author_primary_genre", "field23", "field24"],
+    "landing_lines": ["file_name", "line_no", "raw_line", "load_time"],
+    "data_dictionary": ["entry_id", "field1", "field2", "field3"],
+}
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{ty}' AS data_type, "
+    f"count({c}) AS non_null, count(*) AS total_rows FROM {t}"
+    for t, cols in _PROFILE_COLUMNS.items()
+    for c, ty in zip(cols, _PROFILE_TYPES[t]))
