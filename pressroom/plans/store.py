@@ -223,6 +223,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _Fs(spark, path).exists(path)
 
 
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small marker file; an existing file is never replaced."""
+    _Fs(spark, path).write_text(path, text)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     return _Fs(spark, path).children(path)
