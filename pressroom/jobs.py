@@ -657,3 +657,10 @@ def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def currency_mix_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and unconverted revenue per channel and currency."""
     return feed_checks.currency_mix_by_channel(clean_sales(spark, data_dir))
+
+
+def metadata_after_first_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Editions whose metadata landed only after their first sale."""
+    realigned = realign_meta(read_table(spark, data_dir, "meta_feed"))
+    return feed_checks.metadata_after_first_sale(read_table(spark, data_dir, "sales_feed"),
+                                                 realigned)

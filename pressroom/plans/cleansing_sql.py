@@ -147,6 +147,14 @@ realigned_meta AS (
   FROM cur_meta_feed
 )"""
 
+# Every metadata line of every load, realigned (not only current lines).
+ALL_REALIGNED_META_CTES = f"""
+all_realigned_meta AS (
+  SELECT file_name, load_time, row_num,
+         {_realigned_select()}
+  FROM meta_feed
+)"""
+
 CLEAN_META_CTES = REALIGNED_META_CTES + f""",
 clean_meta AS (
   SELECT file_name, load_time, row_num,

@@ -336,3 +336,24 @@ def currency_mix_by_channel(sales_clean: DataFrame) -> DataFrame:
         F.sum("tqty").cast("bigint").alias("units"),
         F.sum(sales_revenue(F.col("tqty"), F.col("uprice"))).cast(REPORT_DECIMAL)
         .alias("gross_revenue"))
+
+
+def metadata_after_first_sale(sales: DataFrame, realigned: DataFrame) -> DataFrame:
+    """Editions whose first metadata line landed on a later day than their first sale line.
+
+    A load that sees the sale before the metadata inserts the edition without title or author,
+    and insert-only dimensions keep it so. Per edition: the first landing day of a sale and
+    of its metadata, and the sale lines that landed before the metadata. All loads count.
+    """
+    sold = sales.where(F.col("edid").isNotNull() & (F.col("edid") != "")).select(
+        "edid", utc_date("load_time").alias("load_date"))
+    described = (realigned.where(F.col("publication_ed").isNotNull())
+                 .groupBy(F.col("publication_ed").alias("edid"))
+                 .agg(F.min(utc_date("load_time")).alias("first_meta_date")))
+    per_edition = (sold.join(described, "edid", "inner")
+                   .groupBy("edid", "first_meta_date")
+                   .agg(F.min("load_date").alias("first_sale_date"),
+                        F.count_if(F.col("load_date") < F.col("first_meta_date"))
+                        .alias("lines_before_metadata")))
+    return per_edition.where(F.col("first_meta_date") > F.col("first_sale_date")).select(
+        "edid", "first_sale_date", "first_meta_date", "lines_before_metadata")

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the feed checks and sales summaries."""
 
 from pressroom.plans.cleansing_sql import (
+    ALL_REALIGNED_META_CTES,
     CLEAN_DAILY_CTES,
     CLEAN_SALES_CTES,
     CURRENT,
@@ -229,3 +230,16 @@ COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     f"count({c}) AS non_null, count(*) AS total_rows FROM {t}"
     for t, cols in _PROFILE_COLUMNS.items()
     for c, ty in zip(cols, _PROFILE_TYPES[t]))
+
+METADATA_AFTER_FIRST_SALE_SQL = "WITH " + ALL_REALIGNED_META_CTES + """,
+described AS (
+  SELECT publication_ed AS edid, min(CAST(load_time AT TIME ZONE 'UTC' AS DATE)) AS first_meta_date
+  FROM all_realigned_meta WHERE publication_ed IS NOT NULL GROUP BY 1),
+sold AS (
+  SELECT edid, CAST(load_time AT TIME ZONE 'UTC' AS DATE) AS load_date
+  FROM sales_feed WHERE edid IS NOT NULL AND edid <> '')
+SELECT s.edid, min(s.load_date) AS first_sale_date, d.first_meta_date,
+       count(*) FILTER (WHERE s.load_date < d.first_meta_date) AS lines_before_metadata
+FROM sold s JOIN described d USING (edid)
+GROUP BY s.edid, d.first_meta_date
+HAVING d.first_meta_date > min(s.load_date)"""
