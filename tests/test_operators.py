@@ -214,3 +214,47 @@ def test_report_sort_puts_nulls_highest_and_preview_takes_the_top(spark):
     desc = [r.v for r in sort_report(df, [("v", "desc")]).collect()]
     assert asc == ["a", "b", None] and desc == [None, 2, 1]
     assert [r.k for r in preview_rows(df.where("k is not null"), ["k"], 1).collect()] == ["a"]
+
+
+def test_constraint_rules_each_catch_their_damage(spark):
+    from pressroom.plans.audits import enforce_constraints, null_key_audit, range_check_audit
+
+    star = empty_star(spark)
+    s = {name: df.schema for name, df in star.tables().items()}
+    day = dt.date(2024, 1, 6)
+    damaged = star.replace(
+        dim_time=spark.createDataFrame([(20240106, day, 6, 1, 2024, 1, "X"),
+                                        (20240106, day, 6, 1, 2024, 1, "Y")], s["dim_time"]),
+        dim_dc=spark.createDataFrame([("D1", "n", "r", "m")], s["dim_dc"]),
+        dim_author=spark.createDataFrame([], s["dim_author"]),
+        dim_product=spark.createDataFrame([(1, "E1", None, None, None, None, "A9")],
+                                          s["dim_product"]),
+        dim_vendor=spark.createDataFrame([("V1", "v", D("1"))], s["dim_vendor"]),
+        dim_channel=spark.createDataFrame([(1, None, "x"), (1, "CH1", "y")], s["dim_channel"]),
+    )
+    fact_cols = s["fact_production_sales"].fieldNames()
+
+    def fact(**kw):
+        row = {c: None for c in fact_cols}
+        row.update(kw)
+        return tuple(row[c] for c in fact_cols)
+
+    damaged = damaged.replace(fact_production_sales=spark.createDataFrame([
+        fact(fact_id="a", time_id=20240106, dc_id="D1", product_id=1, channel_id=1,
+             vendor_id="V9", discount=1.5, humidity=130.0),
+        fact(fact_id="b", time_id=20240106, dc_id="D1", product_id=1, channel_id=1,
+             vendor_id="V9"),
+        fact(fact_id="c", time_id=20990101, dc_id=None, product_id=7, channel_id=5),
+    ], s["fact_production_sales"]))
+    got = {r.rule: r.violations for r in enforce_constraints(damaged).collect()}
+    assert got == {
+        "time_id_unique": 2, "dt_unique": 2, "dt_not_null": 0, "is_weekend_y_n": 1,
+        "dc_id_unique": 0, "author_id_unique": 0, "product_id_unique": 0,
+        "product_author_fk": 1, "vendor_id_unique": 0, "channel_id_unique": 2,
+        "channel_code_unique": 0, "channel_code_not_null": 1, "fact_keys_not_null": 1,
+        "fact_grain_unique": 2, "fact_time_fk": 1, "fact_dc_fk": 1, "fact_product_fk": 1,
+        "fact_channel_fk": 1, "fact_vendor_fk": 2}
+    nulls = null_key_audit(damaged.fact).collect()[0]
+    assert (nulls.null_time_id, nulls.null_dc_id) == (0, 1)
+    ranges = {r.check: r.violations for r in range_check_audit(damaged.fact).collect()}
+    assert ranges == {"discount": 1, "humidity": 1, "gross_margin_pct": 0}
