@@ -34,6 +34,7 @@ from pressroom.plans.facts import (
     conform_sales as _conform_sales,
     fact_rollup as _fact_rollup,
     split_by_dc,
+    vendor_line_counts,
 )
 from pressroom.plans.star import Star, fact_by_grain
 from pressroom.plans.store import WarehouseStore, input_stamp, path_exists, work_root
@@ -360,6 +361,13 @@ def unmatched_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.sum("s").cast("bigint").alias("sales_lines")))
 
 
+def vendor_scorecard_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor the cleaned daily and sales lines matched to it by score; the unknown
+    vendor holds the lines whose score matched no vendor."""
+    return vendor_line_counts(clean_daily(spark, data_dir), clean_sales(spark, data_dir),
+                              _star(spark, data_dir).dim_vendor)
+
+
 def _conformed(spark: SparkSession, data_dir: str):
     daily, sales = _vendored(spark, data_dir)
     accepted, rejected = split_by_dc(daily, _star(spark, data_dir).dim_dc)

@@ -44,6 +44,29 @@ def assign_vendor(lines: DataFrame, vendors: DataFrame, by: Sequence[str] = ())
     return out.withColumn("vendor_id", F.coalesce("vendor_id", F.lit(UNKNOWN)))
 
 
+def vendor_line_counts(daily: DataFrame, sales: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Per vendor (the unknown vendor included): the cleaned feed lines its score draws in.
+
+    Lines are counted per score first (a partial aggregate over a bounded set of scores),
+    then each score goes to the vendor that ``assign_vendor`` would give it, so a vendor
+    sharing its score with a smaller id gets no lines and every line counts once. Lines
+    whose score no vendor has, or that carry none, count for the unknown vendor.
+    """
+    per_score = (daily.select("vscr", F.lit(1).alias("d"), F.lit(0).alias("s"))
+                 .unionByName(sales.select("vscr", F.lit(0).alias("d"), F.lit(1).alias("s")))
+                 .groupBy("vscr").agg(F.sum("d").alias("d"), F.sum("s").alias("s")))
+    lookup = vendor_lookup(vendors).withColumnRenamed("vendor_score", "vscr")
+    per_vendor = (per_score.join(lookup, "vscr", "left")
+                  .withColumn("vendor_id", F.coalesce("vendor_id", F.lit(UNKNOWN)))
+                  .groupBy("vendor_id").agg(F.sum("d").alias("daily_lines"),
+                                            F.sum("s").alias("sales_lines")))
+    return (vendors.select("vendor_id", "vendor_name", "vendor_score")
+            .join(per_vendor, "vendor_id", "left")
+            .select("vendor_id", "vendor_name", "vendor_score",
+                    F.coalesce("daily_lines", F.lit(0)).cast("bigint").alias("daily_lines"),
+                    F.coalesce("sales_lines", F.lit(0)).cast("bigint").alias("sales_lines")))
+
+
 def split_by_dc(daily: DataFrame, dcs: DataFrame, by: Sequence[str] = ()
                 ) -> tuple[DataFrame, DataFrame]:
     """Daily lines whose ``stncode`` is exactly a DC member, and the rest (rejected)."""

@@ -169,6 +169,14 @@ SELECT vscr, CAST(sum(d) AS BIGINT) AS daily_lines, CAST(sum(s) AS BIGINT) AS sa
 FROM (SELECT vscr, 1 AS d, 0 AS s FROM clean_daily UNION ALL SELECT vscr, 0, 1 FROM clean_sales)
 WHERE vscr NOT IN (SELECT vendor_score FROM vendor_lookup)
 GROUP BY vscr""")
+VENDOR_SCORECARD_LINES_SQL = _with("""
+SELECT v.vendor_id, v.vendor_name, v.vendor_score,
+       CAST(COALESCE(sum(l.d), 0) AS BIGINT) AS daily_lines,
+       CAST(COALESCE(sum(l.s), 0) AS BIGINT) AS sales_lines
+FROM dim_vendor v LEFT JOIN (
+  SELECT vendor_id, 1 AS d, 0 AS s FROM daily_vendor
+  UNION ALL SELECT vendor_id, 0, 1 FROM sales_vendor) l ON l.vendor_id = v.vendor_id
+GROUP BY v.vendor_id, v.vendor_name, v.vendor_score""")
 CONFORM_DAILY_SQL = _with("SELECT * FROM conform_daily")
 CONFORM_SALES_SQL = _with("SELECT * FROM conform_sales")
 FACT_ROLLUP_SQL = _with("SELECT * FROM fact_rollup")

@@ -17,7 +17,7 @@ from pressroom.plans.audits import orphan_key_audit
 from pressroom.plans.cleansing import clean_daily, clean_sales
 from pressroom.plans.dimensions import vendor_score
 from pressroom.plans.extracts import sales_extract
-from pressroom.plans.facts import fact_rollup
+from pressroom.plans.facts import fact_rollup, vendor_line_counts
 from pressroom.plans.reports import author_performance, channel_mix, hot_dcs
 from pressroom.plans.star import empty_star
 from pressroom.sources.current import current_lines
@@ -258,3 +258,16 @@ def test_constraint_rules_each_catch_their_damage(spark):
     assert (nulls.null_time_id, nulls.null_dc_id) == (0, 1)
     ranges = {r.check: r.violations for r in range_check_audit(damaged.fact).collect()}
     assert ranges == {"discount": 1, "humidity": 1, "gross_margin_pct": 0}
+
+
+def test_vendor_line_counts_give_each_line_to_one_vendor(spark):
+    score = "vscr decimal(18,4)"
+    vendors = spark.createDataFrame(
+        [("v1", "One", D("7.0")), ("v2", "Two", D("7.0")), ("v3", "Three", D("3.0")),
+         ("unknown", "Unknown Vendor", D("5"))],
+        "vendor_id string, vendor_name string, vendor_score decimal(18,4)")
+    daily = spark.createDataFrame([(D("7.0"),), (D("7.0"),), (D("9.9"),), (None,)], score)
+    sales = spark.createDataFrame([(D("3.0"),), (D("7.0"),)], score)
+    got = {r.vendor_id: (r.daily_lines, r.sales_lines)
+           for r in vendor_line_counts(daily, sales, vendors).collect()}
+    assert got == {"v1": (2, 1), "v2": (0, 0), "v3": (0, 1), "unknown": (2, 0)}
