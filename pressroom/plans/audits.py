@@ -16,6 +16,7 @@ from pressroom.operators.audits import (
     count_where,
     labelled_counts,
     outside_ranges,
+    unpivot_counts,
 )
 from pressroom.plans.star import Star
 from pressroom.schemas import FACT_KEYS
@@ -23,12 +24,19 @@ from pressroom.schemas import FACT_KEYS
 RANGES = {"discount": (0, 1), "humidity": (0, 100), "gross_margin_pct": (-100, 100)}
 
 
+# Gate rule of each fact foreign key, by the column of ``orphan_key_audit`` that counts it.
+FACT_FK_RULES = {"bad_time_fk": "fact_time_fk", "bad_dc_fk": "fact_dc_fk",
+                 "bad_product_fk": "fact_product_fk", "bad_channel_fk": "fact_channel_fk",
+                 "bad_vendor_fk": "fact_vendor_fk"}
+
+
 def enforce_constraints(star: Star) -> DataFrame:
     """One row per rule with the number of violating rows; all are 0 for a correct load.
 
     For a uniqueness rule the violating rows are those whose key occurs more than once,
     NULLs comparing equal. A NULL fact key is a foreign-key violation except for the
-    vendor, which may be NULL.
+    vendor, which may be NULL. The five fact foreign keys are checked in one pass over the
+    fact (``orphan_key_audit``) rather than one anti join, and one fact scan, per key.
     """
     t, dc, a = star.dim_time, star.dim_dc, star.dim_author
     p, v, c, f = star.dim_product, star.dim_vendor, star.dim_channel, star.fact
@@ -50,13 +58,10 @@ def enforce_constraints(star: Star) -> DataFrame:
                                           | F.col("product_id").isNull()
                                           | F.col("channel_id").isNull()),
         "fact_grain_unique": count_duplicated(f, FACT_KEYS),
-        "fact_time_fk": count_orphans(f, "time_id", t),
-        "fact_dc_fk": count_orphans(f, "dc_id", dc),
-        "fact_product_fk": count_orphans(f, "product_id", p),
-        "fact_channel_fk": count_orphans(f, "channel_id", c),
-        "fact_vendor_fk": count_orphans(f, "vendor_id", v, null_is_orphan=False),
     }
-    return labelled_counts(rules, "rule")
+    fks = orphan_key_audit(star).select(*[F.col(c).alias(r) for c, r in FACT_FK_RULES.items()])
+    return labelled_counts(rules, "rule").unionByName(
+        unpivot_counts(fks, list(FACT_FK_RULES.values()), "rule", "violations"))
 
 
 def constraint_violations(star: Star) -> dict[str, int]:
