@@ -2,8 +2,9 @@
 
 Two zstandard dictionaries are trained, one on toxic and one on ordinary text. Each window of a
 text is compressed with both, and the bytes that the toxic dictionary saves over the ordinary one
-say how much the window reads like toxic text. A document's two largest savings, in different
-windows, give its score through a table calibrated on labelled documents.
+say how much the window reads like toxic text; a saving weighs more in a short window, which a
+known word then fills. A document's two heaviest windows give its score through a table
+calibrated on labelled documents.
 
 A window is one word, so a single insult in a long text counts fully. Short windows would drown
 in zstandard's fixed cost per block; every window and every dictionary entry therefore starts
@@ -35,14 +36,14 @@ from pressroom.llm.storage import settle
 FRAME = b"<text-window-16>"
 WINDOW = 40  # characters; longer words are several windows
 CACHED_WINDOWS = 300_000
-TOP = 12  # savings above this count as this
+TOP = 12  # heavier windows count as this
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     toxic: bytes
     ordinary: bytes
-    scores: list[float]  # by 2 * largest saving + second largest
+    scores: list[float]  # by twice the heaviest window and the next one
 
 
 def windows(text: str) -> set[str]:
@@ -67,14 +68,14 @@ def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 class _Saving:
-    """Bytes that the toxic dictionary saves on a window, remembered for repeated windows."""
+    """What the toxic dictionary saves on a window, remembered for repeated windows."""
 
     def __init__(self, model: ToxicityModel):
         settings = zstandard.ZstdCompressionParameters(
             window_log=17, hash_log=16, chain_log=17, search_log=12, target_length=64, min_match=4,
             strategy=zstandard.STRATEGY_BTLAZY2, write_checksum=0, write_content_size=0, write_dict_id=0,
             format=zstandard.FORMAT_ZSTD1_MAGICLESS)
-        self.known: dict[str, int] = {}
+        self.known: dict[str, float] = {}
         self.compressors = []
         for content in (model.ordinary, model.toxic):
             trained = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -82,31 +83,28 @@ class _Saving:
             self.compressors.append(zstandard.ZstdCompressor(dict_data=trained, compression_params=settings))
 
     def learn(self, new: list[str]) -> None:
-        if len(self.known) > CACHED_WINDOWS:
-            self.known.clear()
         framed = [FRAME + w.encode() + b" " for w in new]
         sizes = np.fromiter(map(len, framed), np.uint64, len(framed))
         segments = np.stack([np.cumsum(sizes) - sizes, sizes], axis=1).tobytes()
         packed = zstandard.BufferWithSegments(b"".join(framed), segments)
         usual, toxic = (c.multi_compress_to_buffer(packed, threads=1) for c in self.compressors)
-        self.known.update((w, len(usual[i]) - len(toxic[i])) for i, w in enumerate(new))
+        saved = np.array([len(usual[i]) - len(toxic[i]) for i in range(len(new))])
+        weight = np.clip(saved * np.sqrt(TOP / (sizes.astype(float) - len(FRAME))), 0, TOP)
+        self.known.update(zip(new, weight.tolist()))
 
-    def top_two(self, texts: list[str]) -> list[tuple[int, int]]:
-        """The two largest savings of each text, between 0 and ``TOP``."""
+    def levels(self, texts: list[str]) -> list[int]:
+        """Twice the heaviest window and the next one of each text, from 0 to ``3 * TOP``."""
         split = [windows(t) for t in texts]
         if len(self.known) > CACHED_WINDOWS:
             self.known.clear()
         if new := list(set().union(*split).difference(self.known)):
             self.learn(new)
-        out = []
-        for words in split:
-            top = [min(max(x, 0), TOP) for x in nlargest(2, map(self.known.__getitem__, words))]
-            out.append((*top, 0, 0)[:2])
-        return out
+        top = [(*nlargest(2, map(self.known.__getitem__, words)), 0, 0) for words in split]
+        return [round(2 * best + second) for best, second, *_ in top]
 
 
 def _savings(rows: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The first column of ``rows`` (``text`` being the second) with ``best`` and ``next``."""
+    """The first column of ``rows`` (``text`` being the second) with the text's ``level``."""
     name = rows.columns[0]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,12 +112,11 @@ def _savings(rows: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
-                top = saving.top_two([t or "" for t in part.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *(pa.array([x[i] for x in top], pa.int32()) for i in (0, 1))],
-                    names=[name, "best", "next"])
+                levels = saving.levels([t or "" for t in part.column(1).to_pylist()])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(levels, pa.int32())],
+                                                 names=[name, "level"])
 
-    return rows.mapInArrow(measure, f"{name} {rows.schema[0].dataType.simpleString()}, best int, next int")
+    return rows.mapInArrow(measure, f"{name} {rows.schema[0].dataType.simpleString()}, level int")
 
 
 def _rising(rates: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -134,7 +131,7 @@ def _rising(rates: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 1200, max_ordinary: int = 2400,
-                 min_share: float = 0.02, contrast: float = 20.0) -> ToxicityModel:
+                 min_share: float = 0.02, contrast: float = 60.0) -> ToxicityModel:
     """Fit on the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
     A toxic entry occurs in at least ``min_share`` of the toxic texts, and ``contrast`` times as
@@ -165,10 +162,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 1200, max_
     model = ToxicityModel(content(sorted(entries, key=lambda p: (-telling[p], p))), content(usual), [])
 
     seen = np.zeros((2, 3 * TOP + 1))
-    for row in _savings(sample, model).groupBy("toxic", "best", "next").count().collect():
-        seen[row.toxic, 2 * row.best + row.next] += row["count"]
+    for row in _savings(sample, model).groupBy("toxic", "level").count().collect():
+        seen[row.toxic, row.level] += row["count"]
     total = seen.sum(axis=0)
-    # Savings that the sample lacks lean on their neighbours; the ends on none and full.
+    # Levels that the sample lacks lean on their neighbours; the ends on none and full.
     rates = (seen[1] + 1e-3 * np.linspace(0, 1, len(total))) / (total + 1e-3)
     return ToxicityModel(model.toxic, model.ordinary, _rising(rates, total + 1e-3).tolist())
 
@@ -177,7 +174,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` with its ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on)."""
     table = F.array(*map(F.lit, model.scores))
     scored = _savings(docs.select("doc_id", "text"), model).select(
-        "doc_id", F.get(table, 2 * F.col("best") + F.col("next")).alias("score"))
+        "doc_id", F.get(table, F.col("level")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
