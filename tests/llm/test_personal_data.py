@@ -38,7 +38,7 @@ def test_plain_spans_match_the_patterns():
 
 def test_disguised_identifiers():
     for text, kind, source in (
-            ("write to jane dot doe at example dot org now", "email", "doe at example dot org"),
+            ("write to jane dot doe at example dot org now", "email", "jane dot doe at example dot org"),
             ("jane.doe [at] example (dot) org!", "email", "jane.doe [at] example (dot) org"),
             ("mail jаne@exаmple.org", "email", "jаne@exаmple.org"),
             ("call plus four four two zero seven nine four six zero nine five eight.", "phone",

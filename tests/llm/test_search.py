@@ -21,8 +21,8 @@ def _expected(rows, k):
 def test_matches_all_products(spark):
     rng = np.random.default_rng(3)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(1500, 6)).round(1))]
-    rows += [(2000 + i, [0.5, 0.25, 0, 0, 0, 1]) for i in range(600)]  # ties
-    rows += [(3000, None), (3005, [1.0, None, 0, 0, 0, 0]), (3010, [float("nan")] * 6), (3015, [float("inf")] * 6),
+    rows += [(2000 + i, [0.5, 0.25, 0.0, 0.0, 0.0, 1.0]) for i in range(600)]  # ties
+    rows += [(3000, None), (3005, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (3010, [float("nan")] * 6), (3015, [float("inf")] * 6),
              (3020, [1.0, 2.0]), (3021, [1.0, -2.0]), (3025, [1.0]), (3030, [])]
     for k, shard, block in ((5, 200, 100), (3, 10_000, 10_000)):
         found = top_k(spark.createDataFrame([(*r, 1, 2, 3) for r in rows], SCHEMA), F.col("vec_id") % 5 == 0,
