@@ -14,8 +14,13 @@ from the others are checked on the exact sets of their whole texts, and links be
 
 Words shared by very many classes (a passage on every page, a large group of near copies) would
 make quadratic numbers of candidates. Their classes are first linked to one member each. After
-that, only classes that have more such words than the slack can still miss a partner; they are
-compared across components on the rarest of these words, which covers all that is left.
+that, only classes that have more such words than the slack can still miss a partner, and only
+among each other. They enter once more with all words of their sketches, now in the order of how
+many of them share a word, rarest first: what a passage brings then comes last and drops out.
+Large groups of near copies still share all their words. Within a word, classes of different
+components are compared with a random neighbour, round by round, until a round links nothing; a
+group is one component by then. What still lies across components is compared in blocks, by the
+Hamming distance of short bit sketches, which no similar pair can exceed.
 
 Defined results: a text without words has an empty set and links with nothing; a text with fewer
 than five words has its whole sequence as its one shingle.
@@ -42,6 +47,8 @@ BAND, PLAIN_BELOW = 4, 64
 #: Words that more classes share are handled as very common ones.
 COMMON = 20
 TEXTS = 256
+#: Length of the bit sketches, and classes in a block.
+BITS, BLOCK = 1024, 4096
 
 
 def _slack(size):
@@ -49,8 +56,10 @@ def _slack(size):
     return np.minimum(size // 10 + 1, size - size // 3 - 1)
 
 
-def sketch_words(shingles: np.ndarray, sizes: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words with which each set enters its band, and the set that each belongs to."""
+def sketch_words(shingles: np.ndarray, sizes: np.ndarray, bands: np.ndarray,
+                 whole: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The words with which each set enters its band (``whole``: all words of its sketch), and
+    the set that each belongs to."""
     owner = np.repeat(np.arange(len(sizes)), sizes)
     length = np.repeat(np.where(BAND ** bands < PLAIN_BELOW, 0, 4 * BAND ** bands), sizes).astype(np.uint64)
     place = np.where(length > 0, shingles % np.maximum(length, np.uint64(1)), shingles)
@@ -63,10 +72,16 @@ def sketch_words(shingles: np.ndarray, sizes: np.ndarray, bands: np.ndarray) ->
     order = np.lexsort((word, -folded, owner))
     word, owner = word[order], owner[order]
     first = np.searchsorted(owner, np.arange(len(sizes)))
-    used = np.arange(len(word)) - first[owner] < (sizes // 3 + 1 + _slack(sizes))[owner]
+    used = whole | (np.arange(len(word)) - first[owner] < (sizes // 3 + 1 + _slack(sizes))[owner])
     return word[used], owner[used]
 
 
+def _bands(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The band of each size, and that of its smallest partners."""
+    band = lambda x, margin: np.floor(np.log(np.maximum(x, 1)) / np.log(BAND) + margin).astype(np.int64)
+    return band(sizes, 1e-9), np.maximum(band(sizes * SIMILARITY / 100, -1e-9), 0)
+
+
 def _enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document (with its id), and one for each word of each new class."""
     seen: set[int] = set()
@@ -86,9 +101,7 @@ def _enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(seen) > 1_000_000:
                 seen.clear()
             kept, own = shingles[np.repeat(new, sizes)], sizes[new]
-            band = np.floor(np.log(np.maximum(own, 1)) / np.log(BAND) + 1e-9).astype(np.int64)
-            lower = np.floor(np.log(np.maximum(own * SIMILARITY / 100, 1)) / np.log(BAND) - 1e-9).astype(np.int64)
-            lower = np.maximum(lower, 0)
+            band, lower = _bands(own)
             words, of = [], []
             if len(own):
                 w, o = sketch_words(kept, own, band)
@@ -106,6 +119,59 @@ def _enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["word", "class", "size", "doc_id", "is_doc"])
 
 
+def _enter_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every word of the sketches of classes, in each band that they enter."""
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS):
+            part = batch.slice(at, TEXTS)
+            shingles, sizes = shingle_sets([t.encode() for t in part.column(1).to_pylist()])
+            band, lower = _bands(sizes)
+            for bands, used in ((band, sizes > 0), (lower, lower < band)):
+                if not used.any():
+                    continue
+                word, of = sketch_words(shingles[np.repeat(used, sizes)], sizes[used], bands[used], whole=True)
+                of = np.flatnonzero(used)[of]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(word.view(np.int64)), part.column(0).take(pa.array(of)),
+                     pa.array(sizes[of].astype(np.int32)), pa.array(bands[of].astype(np.int32))],
+                    names=["word", "class", "size", "band"])
+
+
+def _fold_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A bit sketch of fixed length for each class: every shingle flips one bit."""
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS):
+            part = batch.slice(at, TEXTS)
+            shingles, sizes = shingle_sets([t.encode() for t in part.column(1).to_pylist()])
+            place = np.repeat(np.arange(len(sizes)) * BITS, sizes) + (shingles % np.uint64(BITS)).astype(np.int64)
+            odd = np.bincount(place, minlength=len(sizes) * BITS) & 1
+            bits = np.packbits(odd.astype(np.uint8).reshape(len(sizes), BITS), axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array([b.tobytes() for b in bits], pa.binary())], names=["class", "bits"])
+
+
+def _close(rows: pa.Table) -> pa.Table:
+    """The pairs between the two blocks of a task, in different components, that may be similar:
+    the distance of their bits is at most a seventh of their sizes' sum."""
+    label, size, root, block = (rows[c].to_numpy() for c in ("class", "size", "root", "block"))
+    bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(rows), -1)
+    one, other = np.flatnonzero(block == rows["low"][0].as_py()), np.flatnonzero(block == rows["high"][0].as_py())
+    found = [(np.empty(0, np.int64),) * 2]
+    for at in range(0, len(one), 32):
+        x = one[at:at + 32, None]
+        fits = ((root[x] != root[other]) & (label[x] != label[other])
+                & (100 * np.minimum(size[x], size[other]) >= SIMILARITY * np.maximum(size[x], size[other])))
+        i, j = np.nonzero(fits)
+        i, j = x[i, 0], other[j]
+        for k in range(0, len(i), 1 << 16):
+            a, b = i[k:k + (1 << 16)], j[k:k + (1 << 16)]
+            near = 7 * np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64) <= size[a] + size[b]
+            found.append((label[a[near]], label[b[near]]))
+    a, b = (np.concatenate(x) for x in zip(*found))
+    pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), TEXTS):
@@ -188,21 +254,46 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
         return (pairs.join(root("a"), "a", "left").join(root("b"), "b", "left")
                 .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
 
-    rarest = Window.partitionBy("class").orderBy("n", "word")
-    burdened = (common.join(roots, F.col("class") == F.col("node"), "left")
-                .withColumn("root", F.coalesce("root", "class"))
-                .withColumn("nth", F.row_number().over(rarest))
-                .withColumn("burden", F.count(F.lit(1)).over(Window.partitionBy("class")))
-                .where(F.col("nth") <= F.col("burden") - _slack_of(F.col("size"))))
-    mixed = burdened.groupBy("word").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    burdened = settle(burdened.join(mixed, "word", "left_semi").select("word", "class", "size", "root"), "burdened")
-    rest = (burdened.alias("x").join(burdened.alias("y"), "word")
-            .where((F.col("x.class") < F.col("y.class")) & (F.col("x.root") != F.col("y.root"))
-                   & _could_match(F.col("x.size"), F.col("y.size")))
-            .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")))
+    burdened = (common.groupBy("class", "size").agg(F.count(F.lit(1)).alias("burden"))
+                .where(F.col("burden") > _slack_of(F.col("size"))).select("class"))
+    rarest = Window.partitionBy("class", "band").orderBy("n", "word")
+    again = settle(
+        texts.join(burdened, "class", "left_semi").select("class", "text")
+        .mapInArrow(_enter_whole, "word long, class long, size int, band int")
+        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("word")))
+        .withColumn("nth", F.row_number().over(rarest))
+        .where((F.col("nth") <= F.floor(F.col("size") / 3) + 1) & (F.col("n") > 1))
+        .select("word", "class", "size"), "rare-words")
+    tries = 0
+    while True:
+        placed = (again.join(roots, F.col("class") == F.col("node"), "left")
+                  .select("word", "class", "size", F.coalesce("root", "class").alias("root")))
+        split = placed.groupBy("word").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        again = settle(placed.join(split, "word", "left_semi"), "split-words")
+        shuffled = Window.partitionBy("word").orderBy(F.xxhash64(F.lit(tries), "word", "class"), "class")
+        neighbours = (again.select("*", *(F.lag(c).over(shuffled).alias(f"last_{c}") for c in ("class", "size", "root")))
+                      .where((F.col("root") != F.col("last_root")) & _could_match(F.col("size"), F.col("last_size")))
+                      .select(F.least("class", "last_class").alias("a"), F.greatest("class", "last_class").alias("b"))
+                      .distinct())
+        more = settle(_linked(neighbours, texts), "links")
+        if more.isEmpty():
+            break
+        links, tries = links.unionByName(more), tries + 1
+        roots = components(links)
+        again = again.select("word", "class", "size")
+
+    bits = texts.join(again.select("class").distinct(), "class", "left_semi").select("class", "text").mapInArrow(
+        _fold_bits, "class long, bits binary")
+    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("word")) / BLOCK).cast("int")
+    rest = (again.withColumn("blocks", blocks).join(bits, "class")
+            .withColumn("block", F.pmod("class", F.col("blocks")).cast("int"))
+            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("word", "class", "size", "root", "bits", "block", F.least("block", "with").alias("low"),
+                    F.greatest("block", "with").alias("high"))
+            .groupBy("word", "low", "high").applyInArrow(_close, "a long, b long"))
     open_pairs = rooted(candidates.select("a", "b")).unionByName(rest).distinct()
-    links = links.unionByName(_linked(open_pairs.join(links, ["a", "b"], "left_anti"), texts))
-    roots = components(links)
+    more = settle(_linked(open_pairs.join(links, ["a", "b"], "left_anti"), texts), "links")
+    roots = components(links.unionByName(more))
 
     placed = (members.join(roots, F.col("class") == F.col("node"), "left")
               .select("doc_id", "size", F.when(F.col("size") > 0, F.coalesce("root", "class")).alias("root")))
