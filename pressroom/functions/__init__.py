@@ -8,8 +8,6 @@ from pressroom.functions.dates import (
 )
 from pressroom.functions.numbers import (
     guarded_decimal,
-    guarded_long,
-    plain_number,
 )
 from pressroom.functions.text import (
     empty_to_null,
@@ -21,9 +19,7 @@ __all__ = [
     "SENTINEL_DATE",
     "empty_to_null",
     "guarded_decimal",
-    "guarded_long",
     "mixed_date",
-    "plain_number",
     "strip_bom",
     "trim_spaces",
     "utc_date",

@@ -13,17 +13,13 @@ from pressroom.functions.text import _col
 DECIMAL = "decimal(18,4)"
 
 # Optional minus, digits, optional fraction of at least one digit.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-PLAIN_INTEGER = r"^-?[0-9]+$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+# Whole numbers may be written with zeros after the point.
+WHOLE_NUMBER = r"^-?[0-9]+(\.0+)?\z"
 # Units as the warehouse reads them: a trailing dot is allowed ("12.").
-WAREHOUSE_UNITS = r"^-?[0-9]+\.?[0-9]*$"
+WAREHOUSE_UNITS = r"^-?[0-9]+\.?[0-9]*\z"
 # Units as the extracts read them, after trimming.
-EXTRACT_UNITS = r"^-?[0-9]+(\.[0-9]*)?$"
-
-
-def plain_number(c: Column | str) -> Column:
-    """True when the text is a plain decimal number."""
-    return _col(c).rlike(PLAIN_DECIMAL)
+EXTRACT_UNITS = r"^-?[0-9]+(\.[0-9]*)?\z"
 
 
 def guarded_decimal(c: Column | str, pattern: str = PLAIN_DECIMAL, default=None,
@@ -34,9 +30,3 @@ def guarded_decimal(c: Column | str, pattern: str = PLAIN_DECIMAL, default=None,
     if default is not None:
         value = F.coalesce(value, F.lit(default).cast(dtype))
     return value
-
-
-def guarded_long(c: Column | str) -> Column:
-    """The text as a bigint when it is a plain whole number that fits, else NULL."""
-    c = _col(c)
-    return F.when(c.rlike(PLAIN_INTEGER), c.try_cast("bigint"))

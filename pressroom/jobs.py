@@ -98,16 +98,7 @@ def published(spark: SparkSession, data_dir: str) -> tuple[WarehouseStore, int,
     latest = store.latest()
     if latest is not None:
         return store, latest[0], store.read(latest[0])
-    try:
-        version, star = _build(store, read_feeds(spark, data_dir),
-                               input_key=data_key(spark, data_dir))
-    except Exception:
-        # Another job may have loaded the same input at the same moment and taken the
-        # version folder; its published star is as good as ours.
-        latest = store.latest()
-        if latest is None:
-            raise
-        return store, latest[0], store.read(latest[0])
+    version, star = _build(store, read_feeds(spark, data_dir), input_key=data_key(spark, data_dir))
     return store, version, star
 
 
@@ -205,6 +196,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                        for name in INPUT_TABLES})
 
 
+def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed file's header against the columns that staging expects by position."""
+    return feed_checks.check_file_headers(read_table(spark, data_dir, "landing_lines"))
+
+
 def length_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text values longer than the declared staging sizes; reported only."""
     return feed_checks.length_audit({
@@ -645,11 +641,7 @@ def units_by_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_date_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units with channels as rows and the last fourteen sale dates as columns."""
-    import datetime as _dt
-
-    rows = _sales_extract_rows(spark, data_dir)
-    end = rows.agg(F.max("date_stamp")).collect()[0][0]
-    return extracts.channel_date_matrix(rows, end - _dt.timedelta(days=13), end)
+    return extracts.channel_date_matrix(_sales_extract_rows(spark, data_dir))
 
 
 def dc_return_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,16 +138,12 @@ def units_by_type_pivot(extract: DataFrame, types: Sequence[str] = PRODUCT_TYPES
     return out.select("date_stamp", *[F.col(f"`{t}`").cast("bigint").alias(t) for t in types])
 
 
-def channel_date_matrix(extract: DataFrame, start, end) -> DataFrame:
-    """Units with channels as rows and each date from ``start`` to ``end`` as a column.
-
-    The date range bounds the width; dates without sales are NULL columns.
-    """
-    import datetime as _dt
-
-    days = [start + _dt.timedelta(days=i) for i in range((end - start).days + 1)]
-    names = [d.isoformat() for d in days]
-    rows = extract.where(F.col("date_stamp").between(F.lit(start), F.lit(end))) \
+def channel_date_matrix(extract: DataFrame, dates: int = 14) -> DataFrame:
+    """Units with channels as rows and the last ``dates`` dates that have sales as columns."""
+    days = (extract.where("date_stamp is not null").select("date_stamp").distinct()
+            .orderBy(F.desc("date_stamp")).limit(dates).collect())
+    names = sorted(d[0].isoformat() for d in days)
+    rows = extract.where(F.col("date_stamp").isin([d[0] for d in days])) \
                   .withColumn("__day", F.date_format("date_stamp", "yyyy-MM-dd"))
     out = rows.groupBy("channel_code").pivot("__day", names).agg(F.sum("quantity_sold"))
     return out.select("channel_code", *[F.col(f"`{n}`").cast("bigint").alias(n) for n in names])

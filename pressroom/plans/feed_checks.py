@@ -18,7 +18,8 @@ from pressroom.operators.audits import duplicate_keys, negatives
 from pressroom.operators.members import ORDER
 from pressroom.plans.cleansing import HUMIDITY_RANGE, MAX_DISCOUNT, read_daily, read_sales
 from pressroom.plans.facts import sales_revenue
-from pressroom.schemas import REPORT_DECIMAL, STAGING_SIZES
+from pressroom.schemas import META_FIELDS, REPORT_DECIMAL, STAGING_SIZES
+from pressroom.sources.landing import CSV_OPTIONS
 
 LATE_DAYS = 30
 
@@ -265,7 +266,8 @@ def edition_sales_summary(sales_clean: DataFrame) -> DataFrame:
 def net_revenue(sales_clean: DataFrame) -> DataFrame:
     """Gross and net-of-discount revenue per edition and currency, never converted."""
     gross = F.col("tqty") * F.col("uprice")
-    net = gross * (F.lit(1) - F.col("dscnt"))
+    # Cleaned discounts lie in [0, 1]; with these types the product keeps all its decimals.
+    net = gross.cast("decimal(28,4)") * (F.lit(1) - F.col("dscnt")).cast("decimal(5,4)")
     return sales_clean.groupBy("edid", "curr").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(gross).cast(REPORT_DECIMAL).alias("gross_revenue"),
@@ -357,3 +359,46 @@ def metadata_after_first_sale(sales: DataFrame, realigned: DataFrame) -> DataFra
                         .alias("lines_before_metadata")))
     return per_edition.where(F.col("first_meta_date") > F.col("first_sale_date")).select(
         "edid", "first_sale_date", "first_meta_date", "lines_before_metadata")
+
+
+#: The columns of each feed's files, in order, after the line id.
+EXPECTED_HEADERS = {
+    "daily": "dateid stncode pd bc misc1 rv rev tmp hmd vscr typ notes".split(),
+    "sales": "salenum datestamp edid chnl tqty uprice curr dscnt pd bc vscr typ".split(),
+    "meta": ["station_address" if name == "address_raw" else name for name, _ in META_FIELDS],
+}
+
+
+def check_file_headers(landing: DataFrame) -> DataFrame:
+    """Per file load, the header names that are missing, extra or out of place, and whether the
+    file is accepted. Staging goes by position, so a reordered file would load wrong values.
+
+    Names compare trimmed, in lower case and with ``/`` as ``_``. A file without its header line
+    misses every name.
+    """
+    feed = F.regexp_extract("file_name", "^(daily|sales|meta)_", 1)
+    expected = F.create_map(*[F.lit(x) if isinstance(x, str) else F.array(*map(F.lit, x))
+                              for item in EXPECTED_HEADERS.items() for x in item])
+    width = 64  # more fields than any feed has; names beyond are cut by the CSV reader
+    line = F.regexp_replace(F.regexp_replace("raw_line", r"\r\z", ""), "^\ufeff", "")
+    fields = F.from_csv(line, ", ".join(f"c{i} string" for i in range(width)), CSV_OPTIONS)
+    is_header = F.col("line_no") == F.when(F.col("feed") == "daily", 2).otherwise(1)
+    loads = (landing.withColumn("feed", feed).where("feed <> ''").groupBy("file_name", "load_time", "feed")
+             .agg(F.max(F.when(is_header, line)).alias("raw_line")))
+    commas = F.array(*[F.col(f"f.c{i}") for i in range(1, width)])
+    # Fields after the last one of the line are absent, not empty.
+    last = F.size(F.split(F.regexp_replace("raw_line", '"[^"]*"', ""), ",")) - 1
+    names = F.transform(F.slice(commas, 1, F.greatest(last, F.lit(0))), lambda x: F.replace(
+        F.lower(F.trim(F.coalesce(x, F.lit("")))), F.lit("/"), F.lit("_")))
+    found = loads.withColumn("f", fields).select(
+        "file_name", "load_time", F.coalesce(F.when(F.col("raw_line").isNotNull(), names),
+                                             F.array().cast("array<string>")).alias("names"),
+        expected[F.col("feed")].alias("expected"))
+    repeated = F.filter("names", lambda x, i: F.array_position(F.col("names"), x) <= i)
+    moved = F.filter("expected", lambda x, i: (F.array_position(F.col("names"), x) > 0)
+                     & (F.array_position(F.col("names"), x) != i + 1))
+    out = found.select(
+        "file_name", "load_time", F.sort_array(F.array_except("expected", "names")).alias("missing"),
+        F.sort_array(F.array_union(F.array_except("names", "expected"), repeated)).alias("extra"),
+        F.sort_array(moved).alias("moved"))
+    return out.withColumn("accepted", F.size("missing") + F.size("extra") + F.size("moved") == 0)

@@ -19,12 +19,13 @@ from __future__ import annotations
 import json
 import re
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from pressroom.plans.star import REJECTED_SCHEMA, Star, conform_to, table_schema
 from pressroom.schemas import STAR_TABLES
 
-MANIFEST = "_MANIFEST"
+MANIFEST, CLAIM = "_MANIFEST", "_CLAIM"
 _VERSION = re.compile(r"^v(\d{6})$")
 
 
@@ -70,6 +71,22 @@ class _Fs:
         finally:
             out.close()
 
+    def write_whole(self, path: str, text: str) -> None:
+        """Write the file under another name and move it into place, so it is never seen half done."""
+        self.write_text(f"{path}.part", text)
+        if not self.fs.rename(self._path(f"{path}.part"), self._path(path)):
+            raise OSError(f"could not move {path} into place")
+
+    def claim(self, path: str) -> bool:
+        """Create an empty file; False if it is there already."""
+        try:
+            self.write_text(path, "")
+        except Py4JJavaError:
+            if self.exists(path):
+                return False
+            raise
+        return True
+
     def read_text(self, path: str) -> str:
         stream = self.fs.open(self._path(path))
         try:
@@ -107,8 +124,8 @@ class WarehouseStore:
         """Newest complete version and its manifest; incomplete versions are ignored."""
         for version in reversed(self._versions()):
             marker = f"{self._dir(version)}/{MANIFEST}"
-            if self._fs.exists(marker):
-                return version, json.loads(self._fs.read_text(marker))
+            if self._fs.exists(marker) and (text := self._fs.read_text(marker)):
+                return version, json.loads(text)
         return None
 
     def manifest(self, version: int) -> dict:
@@ -151,9 +168,15 @@ class WarehouseStore:
         return self.spark.read.schema(REJECTED_SCHEMA).parquet(path)
 
     def begin(self) -> "Version":
-        """Reserve the next version directory for a load (never one that already exists)."""
-        existing = self._versions()
-        return Version(self, (existing[-1] if existing else 0) + 1)
+        """Reserve the next version directory for a load (never one that already exists).
+
+        The claim file is created exclusively, so of two loads that start together one takes
+        the next number.
+        """
+        number = max(self._versions(), default=0) + 1
+        while not self._fs.claim(f"{self._dir(number)}/{CLAIM}"):
+            number += 1
+        return Version(self, number)
 
 
 class Version:
@@ -215,7 +238,7 @@ class Version:
             if violations:
                 raise LoadRejected(violations)
         manifest = {**manifest, "fact_parts": parts}
-        self.store._fs.write_text(f"{self.base}/{MANIFEST}", json.dumps(manifest, sort_keys=True))
+        self.store._fs.write_whole(f"{self.base}/{MANIFEST}", json.dumps(manifest, sort_keys=True))
         return self.number, written
 
 

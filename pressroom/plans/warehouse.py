@@ -332,62 +332,46 @@ def landing_days(feeds: Feeds) -> list[tuple[_dt.date, int]]:
     return sorted((r["d"], r["count"]) for r in days.collect())
 
 
-def plan_commits(days: list[tuple[_dt.date, int]], lines_per_commit: int,
-                 days_per_commit: int | None = None) -> list[list[_dt.date]]:
-    """Group consecutive landing days into commits of about ``lines_per_commit`` lines (at
-    least one day each, at most ``days_per_commit`` days when given)."""
-    commits: list[list[_dt.date]] = []
-    current: list[_dt.date] = []
-    lines = 0
-    for day, count in days:
-        full = current and (lines + count > lines_per_commit
-                            or (days_per_commit is not None and len(current) >= days_per_commit))
-        if full:
-            commits.append(current)
-            current, lines = [], 0
-        current.append(day)
-        lines += count
-    if current:
-        commits.append(current)
-    return commits
-
-
-def replay_by_load_day(store: WarehouseStore, feeds: Feeds, lines_per_commit: int = 5_000_000,
-                       days_per_commit: int | None = None, stop_after: int | None = None
-                       ) -> tuple[int, Star]:
+def plan_commits(days: list[_dt.date], days_per_commit: int | None = None) -> list[list[_dt.date]]:
+    """Group landing days into commits: all days but the newest together, or ``days_per_commit``
+    at a time, then the newest day alone, since more of its lines may still land."""
+    complete, step = days[:-1], days_per_commit or max(1, len(days))
+    return [complete[i:i + step] for i in range(0, len(complete), step)] + [days[-1:]] * bool(days)
+
+
+def replay_by_load_day(store: WarehouseStore, feeds: Feeds, days_per_commit: int | None = None,
+                       stop_after: int | None = None) -> tuple[int, Star]:
     """Apply the feeds landing day by landing day, resuming after the last committed day.
 
-    Days are applied strictly in order. Consecutive days are grouped into commits of about
-    ``lines_per_commit`` lines (and at most ``days_per_commit`` days); each commit applies
-    its days in one Spark job with per-day semantics and publishes a new version whose
-    manifest records the last day applied. A restart reads that manifest and continues with
-    the next day, so at most one commit's work is repeated. ``stop_after`` ends the run
-    after that many commits.
+    Days are applied strictly in order; ``plan_commits`` groups them. Each commit applies its
+    days in one Spark job with per-day semantics and publishes a new version whose manifest
+    records the last day applied. A restart continues with the next day, so at most one commit's
+    work is repeated. If a day's number of lines has changed since its commit, the whole day is
+    applied again onto the version before it. ``stop_after`` ends the run after that many commits.
     """
     spark = feeds.daily.sparkSession
-    days = landing_days(feeds)
+    lines = dict(landing_days(feeds))
+    done, result = None, None
     latest = store.latest()
-    done = None
     if latest is not None and latest[1].get("kind") == "replay":
-        done = _dt.date.fromisoformat(latest[1]["applied_through"])
-    pending = [(d, n) for d, n in days if done is None or d > done]
-    result = (latest[0], store.read(latest[0])) if latest is not None and done is not None else None
-    commits = 0
-    planned = plan_commits(pending, lines_per_commit, days_per_commit)
-    while planned:
-        chunk = planned.pop(0)
+        version, manifest = latest
+        done = _dt.date.fromisoformat(manifest["applied_through"])
+        if lines.get(done) != manifest["last_day_lines"]:
+            version = manifest["before"]
+            done = _dt.date.fromisoformat(store.manifest(version)["applied_through"]) if version else None
+        result = (version, store.read(version)) if version else None
+    planned = plan_commits([d for d in sorted(lines) if done is None or d > done], days_per_commit)
+    for days in planned[:stop_after]:
         existing = store.read(result[0]) if result else empty_star(spark)
         version = store.begin()
-        load = load_batches(existing, _day_range(feeds, done, chunk[-1]), by=[BATCH],
+        load = load_batches(existing, _day_range(feeds, done, days[-1]), by=[BATCH],
                             stage=version.stage, write_table=version.write_table)
-        manifest = {"kind": "replay", "applied_through": chunk[-1].isoformat()}
+        manifest = {"kind": "replay", "applied_through": days[-1].isoformat(),
+                    "last_day_lines": lines[days[-1]], "before": result[0] if result else None}
         carried = _carried(store, result[0] if result else None, load.touched_years)
         result = version.publish(load.star, load.rejected, manifest, gate=constraint_violations,
                                  carried=carried)
-        done = chunk[-1]
-        commits += 1
-        if stop_after is not None and commits >= stop_after and planned:
-            break
+        done = days[-1]
     if result is None:
         raise ValueError("no feed lines to replay")
     return result

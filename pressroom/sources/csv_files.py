@@ -27,7 +27,7 @@ def read_feed_csv(spark: SparkSession, paths: str | list[str], feed: str) -> Dat
     raw = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(paths)
     header = (strip_bom("row_num") == "ID") | F.col("row_num").isNull()
     if feed == "daily":
-        header = header | (F.col("dateid_raw") == "DateID")
+        header = header | F.col("dateid_raw").eqNullSafe("DateID")
     rows = raw.where(~header)
     return rows.select(
         F.col("_metadata.file_name").alias("file_name"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressroom.functions.numbers import PLAIN_DECIMAL
+from pressroom.functions.numbers import PLAIN_DECIMAL, WHOLE_NUMBER
 from pressroom.plans.cleansing import realign_meta
 from pressroom.schemas import DAILY_FIELDS, META_FIELDS, SALES_FIELDS
 
@@ -39,7 +39,7 @@ def _typed_field(text: Column, dtype: str) -> Column:
         return text
     number = F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("decimal(38,4)"))
     if dtype == "bigint":
-        return F.when(number == F.floor(number), number.try_cast("bigint"))
+        return F.when(text.rlike(WHOLE_NUMBER), number.try_cast("bigint"))
     return number.try_cast(dtype)
 
 
@@ -52,7 +52,7 @@ def parse_landed(landing: DataFrame, feed: str) -> DataFrame:
     layout = FEED_LAYOUT[feed]
     fields = [("row_num", "bigint"), *layout["fields"]]
     ddl = ", ".join(f"`{name}` string" for name, _ in fields)
-    line = F.regexp_replace("raw_line", "\r$", "")
+    line = F.regexp_replace("raw_line", r"\r\z", "")
     data = landing.where(F.col("file_name").startswith(layout["prefix"])
                          & (F.col("line_no") > layout["header_lines"]))
     parsed = data.select("file_name", "load_time", "line_no",
