@@ -18,8 +18,8 @@ that, only classes that have more such words than the slack can still miss a par
 among each other. They enter once more with all words of their sketches, now in the order of how
 many of them share a word, rarest first: what a passage brings then comes last and drops out.
 Large groups of near copies still share all their words. Within a word, classes of different
-components are compared with a random neighbour, round by round, until a round links nothing; a
-group is one component by then. What still lies across components is compared in blocks, by the
+components are compared with a random neighbour, round by round, until a round links next to
+nothing; a group is one component by then. What still lies across components is compared in blocks, by the
 Hamming distance of short bit sketches, which no similar pair can exceed.
 
 Defined results: a text without words has an empty set and links with nothing; a text with fewer
@@ -49,6 +49,8 @@ COMMON = 20
 TEXTS = 256
 #: Length of the bit sketches, and classes in a block.
 BITS, BLOCK = 1024, 4096
+#: Rounds of random neighbours end when one finds no more links than this.
+FEW_LINKS = 16
 
 
 def _slack(size):
@@ -138,23 +140,25 @@ def _enter_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fold_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A bit sketch of fixed length for each class: every shingle flips one bit."""
+    """The size of each class and a bit sketch of fixed length: every shingle flips one bit."""
     for batch in batches:
         for at in range(0, len(batch), TEXTS):
             part = batch.slice(at, TEXTS)
             shingles, sizes = shingle_sets([t.encode() for t in part.column(1).to_pylist()])
             place = np.repeat(np.arange(len(sizes)) * BITS, sizes) + (shingles % np.uint64(BITS)).astype(np.int64)
             odd = np.bincount(place, minlength=len(sizes) * BITS) & 1
-            bits = np.packbits(odd.astype(np.uint8).reshape(len(sizes), BITS), axis=1)
+            bits = np.packbits(odd.astype(np.uint8)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([b.tobytes() for b in bits], pa.binary())], names=["class", "bits"])
+                [part.column(0), pa.array(sizes.astype(np.int32)),
+                 pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * (BITS // 64), pa.array(bits))],
+                names=["class", "size", "bits"])
 
 
 def _close(rows: pa.Table) -> pa.Table:
     """The pairs between the two blocks of a task, in different components, that may be similar:
     the distance of their bits is at most a seventh of their sizes' sum."""
     label, size, root, block = (rows[c].to_numpy() for c in ("class", "size", "root", "block"))
-    bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(rows), -1)
+    bits = rows["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
     one, other = np.flatnonzero(block == rows["low"][0].as_py()), np.flatnonzero(block == rows["high"][0].as_py())
     found = [(np.empty(0, np.int64),) * 2]
     for at in range(0, len(one), 32):
@@ -188,11 +192,22 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(100 * common >= SIMILARITY * (n + m - common)))
 
 
-def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs of classes (``a``, ``b``) that are similar enough by their exact sets."""
-    side = lambda name: texts.select(F.col("class").alias(name), F.col("text").alias(f"text_{name}"))
-    return (pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_compare, "a long, b long"))
+def _linked(pairs: DataFrame, texts: DataFrame, bits: DataFrame) -> DataFrame:
+    """The pairs of classes (``a``, ``b``) that are similar enough by their exact sets.
+
+    Pairs whose bits are too far apart go first, so few texts are read and moved.
+    """
+    side = lambda table, *names: lambda end: table.select(
+        F.col("class").alias(end), *(F.col(x).alias(f"{x}_{end}") for x in names))
+    sketch = side(bits, "size", "bits")
+    distance = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                           F.lit(0), lambda total, x: total + x)
+    near = settle(pairs.select("a", "b").join(sketch("a"), "a").join(sketch("b"), "b")
+                  .where(7 * distance <= F.col("size_a") + F.col("size_b")).select("a", "b"), "near-pairs")
+    used = near.select(F.explode(F.array("a", "b")).alias("class"))
+    text = side(texts.join(used, "class", "left_semi"), "text")
+    return settle(near.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b")
+                  .mapInArrow(_compare, "a long, b long"), "links")
 
 
 def _slack_of(size: Column) -> Column:
@@ -245,7 +260,8 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     holders = (members.join(needed, "class", "left_semi").groupBy("class").agg(F.min("doc_id").alias("holder")))
     texts = settle(docs.select("doc_id", "text").join(holders, F.col("doc_id") == F.col("holder"))
                    .select("class", "text").dropDuplicates(["class"]), "class-texts")
-    links = settle(_linked(likeliest, texts), "links")
+    bits = settle(texts.mapInArrow(_fold_bits, "class long, size int, bits array<long>"), "class-bits")
+    links = _linked(likeliest, texts, bits)
     roots = components(links)
 
     def rooted(pairs: DataFrame) -> DataFrame:
@@ -275,24 +291,22 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
                       .where((F.col("root") != F.col("last_root")) & _could_match(F.col("size"), F.col("last_size")))
                       .select(F.least("class", "last_class").alias("a"), F.greatest("class", "last_class").alias("b"))
                       .distinct())
-        more = settle(_linked(neighbours, texts), "links")
-        if more.isEmpty():
-            break
+        more = _linked(neighbours, texts, bits)
         links, tries = links.unionByName(more), tries + 1
+        if more.count() <= FEW_LINKS:
+            break
         roots = components(links)
         again = again.select("word", "class", "size")
 
-    bits = texts.join(again.select("class").distinct(), "class", "left_semi").select("class", "text").mapInArrow(
-        _fold_bits, "class long, bits binary")
     blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("word")) / BLOCK).cast("int")
-    rest = (again.withColumn("blocks", blocks).join(bits, "class")
+    rest = (again.withColumn("blocks", blocks).join(bits.drop("size"), "class")
             .withColumn("block", F.pmod("class", F.col("blocks")).cast("int"))
             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("word", "class", "size", "root", "bits", "block", F.least("block", "with").alias("low"),
                     F.greatest("block", "with").alias("high"))
             .groupBy("word", "low", "high").applyInArrow(_close, "a long, b long"))
     open_pairs = rooted(candidates.select("a", "b")).unionByName(rest).distinct()
-    more = settle(_linked(open_pairs.join(links, ["a", "b"], "left_anti"), texts), "links")
+    more = _linked(open_pairs.join(links, ["a", "b"], "left_anti"), texts, bits)
     roots = components(links.unionByName(more))
 
     placed = (members.join(roots, F.col("class") == F.col("node"), "left")
