@@ -46,7 +46,7 @@ from pressroom.plans.warehouse import (
     resume_load,
     split_at,
 )
-from pressroom.schemas import SUMMED
+from pressroom.schemas import SUMMED, UNKNOWN, UNKNOWN_CHANNEL
 from pressroom.sources import landing
 from pressroom.sources.current import current_lines
 from pressroom.sources.tables import INPUT_TABLES, read_feeds, read_table, table_path
@@ -318,7 +318,7 @@ def load_dim_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels as loaded from sales codes, each named by its code (before dictionary names);
     the seeded unknown channel keeps its own name."""
     dim = _star(spark, data_dir).dim_channel
-    own = F.when(F.col("channel_code") == "unknown", F.col("channel_name")) \
+    own = F.when(F.col("channel_code") == UNKNOWN, F.lit(UNKNOWN_CHANNEL["channel_name"])) \
            .otherwise(F.col("channel_code"))
     return dim.withColumn("channel_name", own)
 

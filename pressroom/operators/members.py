@@ -43,7 +43,7 @@ def new_members(candidates: DataFrame, existing: DataFrame, key: Sequence[str])
 
 
 def assign_surrogate_keys(new: DataFrame, key: Sequence[str], id_col: str,
-                          start: Column | int = 0, buckets: int = 64) -> DataFrame:
+                          start: Column | int = 0, buckets: int = 4096) -> DataFrame:
     """Give each new member a unique bigint id above ``start``, dense and deterministic.
 
     A global ``row_number`` would rank every member in one task. Instead members are hashed

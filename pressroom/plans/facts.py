@@ -25,7 +25,8 @@ def assign_vendor(lines: DataFrame, vendors: DataFrame, by: Sequence[str] = ())
     """Add ``vendor_id``: smallest vendor whose score equals ``vscr``, else 'unknown'.
 
     ``vendors`` may carry ``first_batch`` (NULL for members of an earlier load); a line of
-    batch ``d`` then only sees vendors known after batch ``d``'s inserts. The lookup has at
+    batch ``d`` then only sees vendors known after batch ``d``'s inserts. Vendors that share a
+    score are reduced to one per batch before they meet the lines' scores. The lookup has at
     most one row per (batch, score), so it is small and joined by broadcast when adaptive
     execution measures it so.
     """
@@ -36,7 +37,8 @@ def assign_vendor(lines: DataFrame, vendors: DataFrame, by: Sequence[str] = ())
         b = by[0]
         pairs = lines.select(b, "vscr").distinct()
         real = vendors.where(F.col("vendor_id") != F.lit(UNKNOWN)) \
-                      .withColumnRenamed("vendor_score", "vscr")
+                      .groupBy(F.col("vendor_score").alias("vscr"), "first_batch") \
+                      .agg(F.min("vendor_id").alias("vendor_id"))
         lookup = (pairs.join(real, on="vscr", how="inner")
                   .where(_known_by(real, b))
                   .groupBy(b, "vscr").agg(F.min("vendor_id").alias("vendor_id")))

@@ -211,14 +211,17 @@ def resent_file_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def sale_number_collisions(sales_current: DataFrame) -> DataFrame:
-    """Sale numbers carried by more than one current line."""
+    """Sale numbers carried by more than one current line.
+
+    The few repeated numbers are found first, so the distinct counts see only their lines.
+    """
     content = [c for c in sales_current.columns if c not in ("file_name", "load_time", "row_num")]
     rows = sales_current.where(F.col("sale_num").isNotNull() & (F.col("sale_num") != ""))
-    out = rows.groupBy("sale_num").agg(
+    repeated = rows.groupBy("sale_num").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    return rows.join(repeated, "sale_num", "left_semi").groupBy("sale_num").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("file_name").alias("files"),
         F.countDistinct(F.struct(*content)).alias("differing"))
-    return out.where(F.col("lines") > 1)
 
 
 def editions_without_metadata(sales_clean: DataFrame, realigned: DataFrame) -> DataFrame:
