@@ -88,8 +88,9 @@ def _output_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{_root(spark)}/outputs/{data_key(spark, data_dir)}/{job}/{uuid.uuid4().hex}"
 
 
-def _current(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return current_lines(read_table(spark, data_dir, name))
+def _current(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None
+             ) -> DataFrame:
+    return current_lines(read_table(spark, data_dir, name), columns=columns)
 
 
 def published(spark: SparkSession, data_dir: str) -> tuple[WarehouseStore, int, Star]:
@@ -181,7 +182,7 @@ FEED_NAMES = {"daily_feed": "stg_daily", "sales_feed": "stg_sales", "meta_feed":
 def staging_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the three staging tables (current lines of each feed)."""
     return feed_checks.staging_row_counts(
-        {label: _current(spark, data_dir, name) for name, label in FEED_NAMES.items()})
+        {label: _current(spark, data_dir, name, []) for name, label in FEED_NAMES.items()})
 
 
 def duplicate_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,8 +230,9 @@ def validate_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_rule_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose date means different days under the day-first and month-first rules."""
-    return feed_checks.date_rule_disagreement(_current(spark, data_dir, "daily_feed"),
-                                              _current(spark, data_dir, "sales_feed"))
+    return feed_checks.date_rule_disagreement(
+        _current(spark, data_dir, "daily_feed", ["dateid_raw"]),
+        _current(spark, data_dir, "sales_feed", ["datestamp_raw"]))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -589,23 +591,24 @@ def sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def _sales_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extracts.sales_extract(_current(spark, data_dir, "sales_feed"))[0]
+def _dated_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The sales extract's dated lines with only the feed columns that a trend needs."""
+    return extracts.dated_sales(_current(spark, data_dir, "sales_feed", ["datestamp_raw", *columns]))
 
 
 def daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold per sale date from the sales extract."""
-    return extracts.daily_units(_sales_extract_rows(spark, data_dir))
+    return extracts.daily_units(_dated_sales(spark, data_dir, "tqty"))
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per sale date from the sales extract."""
-    return extracts.daily_revenue(_sales_extract_rows(spark, data_dir))
+    return extracts.daily_revenue(_dated_sales(spark, data_dir, "tqty", "uprice"))
 
 
 def units_by_channel_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units with sale dates as rows and channels CH001 to CH010 as columns."""
-    return extracts.units_by_channel_pivot(_sales_extract_rows(spark, data_dir))
+    return extracts.units_by_channel_pivot(_dated_sales(spark, data_dir, "tqty", "chnl"))
 
 
 # --- streams ----------------------------------------------------------------------------
@@ -636,12 +639,12 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def units_by_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units with sale dates as rows and product types as columns."""
-    return extracts.units_by_type_pivot(_sales_extract_rows(spark, data_dir))
+    return extracts.units_by_type_pivot(_dated_sales(spark, data_dir, "tqty", "typ"))
 
 
 def channel_date_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units with channels as rows and the last fourteen sale dates as columns."""
-    return extracts.channel_date_matrix(_sales_extract_rows(spark, data_dir))
+    return extracts.channel_date_matrix(_dated_sales(spark, data_dir, "tqty", "chnl"))
 
 
 def dc_return_trend(spark: SparkSession, data_dir: str) -> DataFrame:

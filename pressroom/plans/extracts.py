@@ -96,6 +96,19 @@ def sales_extract(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, aside
 
 
+def dated_sales(current: DataFrame) -> DataFrame:
+    """The dated lines of the sales extract for the trends, with those of ``channel_code``,
+    ``quantity_sold``, ``unit_price`` and ``product_type`` whose feed column ``current`` has."""
+    named = {
+        "chnl": F.col("chnl").alias("channel_code"),
+        "tqty": F.col("tqty").alias("quantity_sold"),
+        "uprice": F.col("uprice").alias("unit_price"),
+        "typ": replace_literal("typ", BROKEN_EBOOK, EBOOK).alias("product_type"),
+    }
+    return _dated(current, "datestamp_raw").where(F.col("__date").isNotNull()).select(
+        F.col("__date").alias("date_stamp"), *[c for name, c in named.items() if name in current.columns])
+
+
 def write_extract(df: DataFrame, headers: dict[str, str], path: str) -> None:
     """Write an extract as CSV with a header row of readable names (doubled-quote escaping)."""
     cols = [F.col(c).alias(h) for c, h in headers.items()]

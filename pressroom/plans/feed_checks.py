@@ -188,24 +188,22 @@ def resent_file_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     and how many distinct lines of the last load were not in the first."""
     out = None
     for source, df in tables.items():
-        loads = (df.groupBy("file_name")
-                 .agg(F.countDistinct("load_time").alias("loads"),
+        loads = (df.groupBy("file_name", "load_time").agg(F.count(F.lit(1)).alias("lines"))
+                 .groupBy("file_name")
+                 .agg(F.count(F.lit(1)).alias("loads"),
                       F.min("load_time").alias("first_load"),
-                      F.max("load_time").alias("last_load"))
+                      F.max("load_time").alias("last_load"),
+                      F.max_by("lines", "load_time").alias("lines_last"))
                  .where(F.col("loads") > 1))
-        content = [c for c in df.columns if c != "load_time"]
-        last = df.join(loads.select("file_name", F.col("last_load").alias("load_time")),
-                       ["file_name", "load_time"], "left_semi")
-        first = df.join(loads.select("file_name", F.col("first_load").alias("load_time")),
-                        ["file_name", "load_time"], "left_semi")
-        lines_last = last.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines_last"))
-        changed = (last.select(*content).subtract(first.select(*content))
-                   .groupBy("file_name").agg(F.count(F.lit(1)).alias("changed_lines")))
-        part = (loads.join(lines_last, "file_name", "left").join(changed, "file_name", "left")
-                .select(F.lit(source).alias("source"), "file_name", "loads", "first_load",
-                        "last_load", F.coalesce("lines_last", F.lit(0)).alias("lines_last"),
-                        F.coalesce("changed_lines", F.lit(0)).cast("bigint")
-                        .alias("changed_lines")))
+        per_file = ["file_name", "loads", "first_load", "last_load", "lines_last"]
+        content = [c for c in df.columns if c not in ("file_name", "load_time")]
+        # Equal lines of both loads fall into one group; a line is new if the first load lacks it.
+        lines = (df.join(loads, "file_name")
+                 .where(F.col("load_time").isin(F.col("first_load"), F.col("last_load")))
+                 .groupBy(*per_file, *content)
+                 .agg(F.bool_or(F.col("load_time") == F.col("first_load")).alias("known")))
+        part = (lines.groupBy(*per_file).agg(F.count_if(~F.col("known")).alias("changed_lines"))
+                .select(F.lit(source).alias("source"), *per_file, "changed_lines"))
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -291,22 +289,18 @@ def ignored_dimension_changes(realigned: DataFrame) -> DataFrame:
     """Per member, the later metadata lines whose attributes differ from the chosen ones.
 
     Dimensions are insert-only, so such changes never reach the warehouse; this report
-    makes them visible.
+    makes them visible. Each line becomes one row per kind of member; lines with equal attributes
+    are counted together, and all but those of a member's earliest line are changes.
     """
-    out = None
-    for kind, (key, attrs) in MEMBER_KINDS.items():
-        rows = realigned.where(F.col(key).isNotNull()).select(
-            F.col(key).alias("id"), *ORDER, *[F.col(a).cast(StringType()).alias(a) for a in attrs])
-        first = rows.groupBy("id").agg(F.min(F.struct(*ORDER, *attrs)).alias("__f"))
-        joined = rows.join(first, "id")
-        same = F.lit(True)
-        for a in attrs:
-            same = same & F.col(a).eqNullSafe(F.col(f"__f.{a}"))
-        changed = (joined.where(~same).groupBy("id")
-                   .agg(F.count(F.lit(1)).alias("changed_lines"))
-                   .select(F.lit(kind).alias("kind"), "id", "changed_lines"))
-        out = changed if out is None else out.unionByName(changed)
-    return out
+    members = [F.struct(F.lit(kind).alias("kind"), F.col(key).alias("id"),
+                        F.array(*[F.col(a).cast(StringType()) for a in attrs]).alias("attrs"))
+               for kind, (key, attrs) in MEMBER_KINDS.items()]
+    rows = realigned.select(*ORDER, F.inline(F.array(*members))).where(F.col("id").isNotNull())
+    variants = rows.groupBy("kind", "id", "attrs").agg(
+        F.count(F.lit(1)).alias("lines"), F.min(F.struct(*ORDER)).alias("first"))
+    changed = F.sum("lines") - F.min_by("lines", F.struct("first", "attrs"))
+    return (variants.groupBy("kind", "id").agg(changed.alias("changed_lines"))
+            .where(F.col("changed_lines") > 0))
 
 
 def approx_editions_per_channel(sales_clean: DataFrame, lg_config_k: int = 14) -> DataFrame:

@@ -23,13 +23,17 @@ def latest_loads(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return df.groupBy(*keys).agg(F.max("load_time").alias("load_time"))
 
 
-def current_lines(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def current_lines(df: DataFrame, by: Sequence[str] = (), columns: Sequence[str] | None = None
+                  ) -> DataFrame:
     """Lines of the latest load of each file, copies removed.
 
     ``by`` names batch columns: the latest load is then taken within each batch, as an
-    incremental load sees only its own batch.
+    incremental load sees only its own batch. With ``columns`` only these are read and moved,
+    beside the file, load time and line id that tell a line from its copies.
     """
     keys = [*by, "file_name", "load_time"]
     latest = latest_loads(df, by)
+    if columns is not None:
+        df = df.select(*dict.fromkeys([*keys, "row_num", *columns]))
     kept = df.join(latest, on=keys, how="left_semi")
     return kept.distinct()
