@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pressroom.llm.components import components
-from pressroom.llm.shingles import mix, shingle_sets
+from pressroom.llm.shingles import mix, shingle_sets, sort_each
 from pressroom.llm.storage import settle
 
 #: Linked from this many hundredths of the union on.
@@ -62,18 +62,23 @@ def sketch_words(shingles: np.ndarray, sizes: np.ndarray, bands: np.ndarray,
                  whole: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The words with which each set enters its band (``whole``: all words of its sketch), and
     the set that each belongs to."""
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    length = np.repeat(np.where(BAND ** bands < PLAIN_BELOW, 0, 4 * BAND ** bands), sizes).astype(np.uint64)
-    place = np.where(length > 0, shingles % np.maximum(length, np.uint64(1)), shingles)
-    order = np.lexsort((place, owner))
-    owner, place, shingles = owner[order], place[order], shingles[order]
-    start = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (place[1:] != place[:-1])]))
-    word = mix(np.bitwise_xor.reduceat(shingles, start) + mix(place[start] + np.repeat(bands, sizes)[start].astype(np.uint64)))
-    folded, owner = np.diff(np.append(start, len(shingles))), owner[start]
+    # A sketch has 4 * BAND ** band places, told by a shingle's first bits: sorted shingles lie
+    # together by place. Small sets keep every shingle apart.
+    bits = np.where(BAND ** bands < PLAIN_BELOW, 64, 2 + 2 * bands).astype(np.uint64)
+    place = shingles >> np.repeat(np.uint64(64) - bits, sizes)
+    new = np.concatenate([[True], place[1:] != place[:-1]])
+    new[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
+    start = np.flatnonzero(new)
+    band = np.repeat(bands.astype(np.uint64), sizes)[start]
+    word = mix(np.bitwise_xor.reduceat(shingles, start) + mix(place[start] + band))
     # The shared order: words of many shingles first, since fewer sets have them by chance.
-    order = np.lexsort((word, -folded, owner))
-    word, owner = word[order], owner[order]
-    first = np.searchsorted(owner, np.arange(len(sizes)))
+    folded = np.minimum(np.diff(np.append(start, len(shingles))), 4).astype(np.uint64)
+    word = (word >> np.uint64(2)) | ((np.uint64(4) - folded) << np.uint64(62))
+    total = np.concatenate([[0], np.cumsum(new)])
+    length = np.diff(total[np.concatenate([[0], np.cumsum(sizes)])])
+    sort_each(word, length)
+    owner = np.repeat(np.arange(len(sizes)), length)
+    first = np.cumsum(length) - length
     used = whole | (np.arange(len(word)) - first[owner] < (sizes // 3 + 1 + _slack(sizes))[owner])
     return word[used], owner[used]
 
@@ -113,8 +118,10 @@ def _enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     words.append(w), of.append(np.flatnonzero(new)[both][o])
             number = np.concatenate([np.arange(len(sizes)), *of]).astype(np.int64)
             ids = part.column(0).take(pa.array(np.arange(len(sizes))))
+            # Rows of documents are grouped by nothing, so copies go to different tasks.
+            spread = mix(label.view(np.uint64) + np.arange(len(sizes)).astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([label, *(w.view(np.int64) for w in words)])),
+                [pa.array(np.concatenate([spread, *words]).view(np.int64)),
                  pa.array(label[number]), pa.array(sizes[number].astype(np.int32)),
                  pa.concat_arrays([ids, pa.nulls(len(number) - len(sizes), ids.type)]),
                  pa.array(np.arange(len(number)) < len(sizes))],
@@ -181,13 +188,13 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, len(batch), TEXTS):
             part = batch.slice(at, TEXTS)
             (x, n), (y, m) = (shingle_sets([t.encode() for t in part.column(i).to_pylist()]) for i in (2, 3))
-            pair = lambda sizes: np.repeat(np.arange(len(part)).astype(np.uint64), sizes)
             # Both lists are distinct within a pair, so equal neighbours are common shingles.
-            both, owner = np.concatenate([x, y]), np.concatenate([pair(n), pair(m)])
-            order = np.lexsort((both, owner))
-            both, owner = both[order], owner[order]
-            same = owner[1:][(both[1:] == both[:-1]) & (owner[1:] == owner[:-1])].astype(np.int64)
-            common = np.bincount(same, minlength=len(part))
+            common = np.zeros(len(part), np.int64)
+            ends = zip(np.cumsum(n).tolist(), np.cumsum(m).tolist(), n.tolist(), m.tolist())
+            for i, (end_x, end_y, size_x, size_y) in enumerate(ends):
+                both = np.concatenate([x[end_x - size_x:end_x], y[end_y - size_y:end_y]])
+                both.sort()
+                common[i] = np.count_nonzero(both[1:] == both[:-1])
             yield pa.RecordBatch.from_arrays(part.columns[:2], names=["a", "b"]).filter(
                 pa.array(100 * common >= SIMILARITY * (n + m - common)))
 
@@ -228,7 +235,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
                   .where("is_doc or n > 1"), "sketch-words")
     members = rows.where("is_doc")
     # Two tasks may both have entered a class.
-    words = settle(rows.where("not is_doc").select("word", "class", "size").distinct()
+    words = settle(rows.where("not is_doc").select("word", "class", "size").repartition("word").distinct()
                    .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("word")))
                    .where("n > 1"), "shared-words")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 
 _RNG = np.random.default_rng(20240607)
@@ -22,12 +24,35 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+#: Multipliers by place in a shingle, so that order counts.
+_PLACES = _RNG.integers(1 << 62, 1 << 63, 16, dtype=np.uint64) | np.uint64(1)
+#: Powers up to this one are kept between calls.
+_KEPT = 1 << 21
+
+
 def _powers(base: np.uint64, n: int) -> np.ndarray:
-    return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n, base)]))
+    return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n - 1, base)]))
+
+
+@functools.cache
+def _kept_powers(base: np.uint64) -> np.ndarray:
+    return _powers(base, _KEPT)
+
+
+def _first_powers(base: np.uint64, n: int) -> np.ndarray:
+    return _kept_powers(base)[:n] if n <= _KEPT else _powers(base, n)
+
+
+def sort_each(values: np.ndarray, sizes: np.ndarray) -> None:
+    """Sort every run of ``values`` in place; ``sizes`` are the lengths of the runs."""
+    end = np.cumsum(sizes)
+    for a, b in zip((end - sizes).tolist(), end.tolist()):
+        values[a:b].sort()
 
 
 def shingle_sets(texts: list[bytes], words: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of every text, text after text, and how many each text has.
+    """The distinct shingle hashes of every text in ascending order, text after text, and how many
+    each text has.
 
     A word is a run of bytes other than blanks, with A-Z in lower case. A text with fewer than
     ``words`` words has its whole sequence as its one shingle; one without words has none.
@@ -39,22 +64,23 @@ def shingle_sets(texts: list[bytes], words: int = 5) -> tuple[np.ndarray, np.nda
     if not len(start):
         return np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
     # The hash of a word is a polynomial in its bytes, moved to start at power 0.
-    word = mix(np.add.reduceat(_BYTE[raw] * _powers(_STEP, len(raw))[:-1], start)
-               * _powers(_INVERSE, len(raw))[start])
+    word = mix(np.add.reduceat(_BYTE[raw] * _first_powers(_STEP, len(raw)), start)
+               * _first_powers(_INVERSE, len(raw))[start])
     last = np.searchsorted(start, text_end)
     first = np.concatenate([[0], last[:-1]])
     count = last - first
-    shingle = np.zeros(len(word), np.uint64)
-    for i in range(words):
-        # Beyond a short text's last word nothing is added, so its first shingle is all of it.
-        reach = np.arange(i, len(word) + i)
-        inside = reach < np.repeat(last, count)
-        shingle[inside] += mix(word[reach[inside]] + np.uint64(i + 1))
+    shingle = word * _PLACES[0]
+    for i in range(1, words):
+        shingle[:-i] += word[i:] * _PLACES[i]
+    # A short text's one shingle ends with the text.
+    for i in np.flatnonzero((count > 0) & (count < words)):
+        shingle[first[i]] = (word[first[i]:last[i]] * _PLACES[:count[i]]).sum(dtype=np.uint64)
+    size = np.where(count < words, np.minimum(count, 1), count - words + 1)
     number = np.arange(len(word)) - np.repeat(first, count)
-    used = number < np.repeat(np.maximum(count - words + 1, np.minimum(count, 1)), count)
-    owner = np.repeat(np.arange(len(texts)), count)[used]
-    shingle = mix(shingle[used])
-    order = np.lexsort((shingle, owner))
-    owner, shingle = owner[order], shingle[order]
-    new = np.concatenate([[True], (owner[1:] != owner[:-1]) | (shingle[1:] != shingle[:-1])])
-    return shingle[new], np.bincount(owner[new], minlength=len(texts))
+    shingle = mix(shingle[number < np.repeat(size, count)])
+    sort_each(shingle, size)
+    new = np.concatenate([[True], shingle[1:] != shingle[:-1]])
+    begin = np.cumsum(size) - size
+    new[begin[size > 0]] = True
+    total = np.concatenate([[0], np.cumsum(new)])
+    return shingle[new], total[begin + size] - total[begin]
