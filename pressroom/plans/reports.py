@@ -3,7 +3,8 @@
 Each report joins the fact to the few dimensions it needs; dimensions are small next to
 the fact, so the planner broadcasts them when their stored size allows. Aggregation comes
 before any window, so windows see one row per group and month (or channel), and every
-ratio is divided once, after exact sums. Sorting is part of each report's result.
+ratio is divided once, after exact sums. Sorting is part of each report's result; NULL counts
+as the highest value.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pressroom.operators.ordering import sort_report
 from pressroom.operators.windows import (
     rolling_mean_months,
     rolling_mean_rows,
@@ -69,7 +71,7 @@ def top_editions_by_margin(star: Star, year: int = 2024, quarter: int = 1, n: in
               .groupBy("region", "edid", "title")
               .agg(F.avg("gross_margin_pct").alias("avg_gm")))
     top = top_n_per_group(groups, ["region"], [F.desc("avg_gm"), F.asc("edid")], n)
-    return top.orderBy(F.asc_nulls_first("region"), F.desc("avg_gm"), F.asc("edid"))
+    return sort_report(top, [("region", "asc"), ("avg_gm", "desc"), ("edid", "asc")])
 
 
 def _vendor_months(star: Star) -> DataFrame:
@@ -91,14 +93,14 @@ def vendor_cost_trend(star: Star, months: int = 12) -> DataFrame:
     """
     out = rolling_mean_rows(_vendor_months(star), ["vendor_id", "vendor_name"], "ym",
                             "binding_cost_month", months, "binding_cost_rolling_12m")
-    return out.orderBy(F.asc_nulls_first("vendor_id"), "ym")
+    return sort_report(out, [("vendor_id", "asc"), ("ym", "asc")])
 
 
 def vendor_cost_trend_calendar(star: Star, months: int = 12) -> DataFrame:
     """As ``vendor_cost_trend``, with the mean over the calendar months ending at the row."""
     out = rolling_mean_months(_vendor_months(star), ["vendor_id", "vendor_name"], "ym",
                               "binding_cost_month", months, "binding_cost_rolling_12m")
-    return out.orderBy(F.asc_nulls_first("vendor_id"), "ym")
+    return sort_report(out, [("vendor_id", "asc"), ("ym", "asc")])
 
 
 def channel_mix(star: Star) -> DataFrame:
@@ -114,7 +116,7 @@ def channel_mix(star: Star) -> DataFrame:
         "total_units": F.col("total_units").cast(REPORT_DECIMAL),
         "pct_of_total_units": _ratio(F.col("units_by_channel"), F.col("total_units"), 2, 100),
     })
-    return out.orderBy("edid", F.desc_nulls_last("pct_of_total_units"), "channel_code")
+    return sort_report(out, [("edid", "asc"), ("pct_of_total_units", "desc"), ("channel_code", "asc")])
 
 
 def _with_author(star: Star, fact_cols: list[str]) -> DataFrame:
@@ -135,7 +137,7 @@ def author_performance(star: Star, min_revenue: float = 50000) -> DataFrame:
            .agg(F.sum("revenue").cast(REPORT_DECIMAL).alias("total_revenue"),
                 F.round(F.avg("discount"), 4).alias("avg_discount"))
            .where(F.col("total_revenue") > F.lit(min_revenue)))
-    return out.orderBy(F.desc("total_revenue"), F.asc_nulls_first("author_id"))
+    return sort_report(out, [("total_revenue", "desc"), ("author_id", "asc")])
 
 
 def hot_dcs(star: Star, min_return_pct: float = 5, max_margin_pct: float = 15) -> DataFrame:
@@ -154,9 +156,9 @@ def hot_dcs(star: Star, min_return_pct: float = 5, max_margin_pct: float = 15) -
         "returns_pct": _ratio(F.col("returns_count"), F.col("units_sold"), 2, 100),
         "avg_margin_pct": F.round("avg_margin_pct", 2),
     })
-    return hot.select("dc_id", "dc_name", "region", "units_sold", "returns_count",
-                      "returns_pct", "avg_margin_pct") \
-              .orderBy(F.desc("returns_pct"), F.asc("avg_margin_pct"), "dc_id")
+    hot = hot.select("dc_id", "dc_name", "region", "units_sold", "returns_count",
+                     "returns_pct", "avg_margin_pct")
+    return sort_report(hot, [("returns_pct", "desc"), ("avg_margin_pct", "asc"), ("dc_id", "asc")])
 
 
 def _weighted(value: str, weight: str) -> Column:
