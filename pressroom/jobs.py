@@ -1,7 +1,7 @@
 """Jobs: one function per warehouse job or report, each taking ``(spark, data_dir)``.
 
 ``data_dir`` holds the input tables as Parquet (``daily_feed``, ``sales_feed``, ``meta_feed``,
-``landing_lines``, ``data_dictionary``). Jobs that need the warehouse read the star published
+``landing_lines``, ``data_dictionary``, ``exchange_rates``). Jobs that need the warehouse read the star published
 for that input: the first such job loads it into the store under the session's checkpoint
 folder (``spark.checkpoint.dir``), and later jobs reuse the published version. Jobs that
 write files (staging tables, extracts, quarantine, report copies) write them into a new
@@ -274,6 +274,12 @@ def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.net_revenue(clean_sales(spark, data_dir))
 
 
+def revenue_in_one_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross and net revenue per edition in pounds, at the exchange rate of the sale date."""
+    return feed_checks.revenue_in_one_currency(clean_sales(spark, data_dir),
+                                               read_table(spark, data_dir, "exchange_rates"))
+
+
 def ignored_dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metadata lines whose attribute changes the insert-only dimensions drop."""
     return feed_checks.ignored_dimension_changes(realign_meta_feed(spark, data_dir))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -275,6 +275,33 @@ def net_revenue(sales_clean: DataFrame) -> DataFrame:
         F.sum(net).cast("decimal(38,8)").alias("net_revenue"))
 
 
+def revenue_in_one_currency(sales_clean: DataFrame, rates: DataFrame, home: str = "GBP") -> DataFrame:
+    """Gross and net revenue per edition in the ``home`` currency, at the rate of the sale date.
+
+    A rate holds until the currency's next one; of two for a day the later published counts. Lines
+    in a currency or on a date without a rate are only counted. Rates become one row per currency
+    and day, so sales, summed by day first, find theirs by an equi-join.
+    """
+    daily = (rates.where(F.col("rate").isNotNull()).groupBy("curr", "rate_date")
+             .agg(F.max_by("rate", "rate_id").cast("decimal(8,4)").alias("rate")))
+    end = F.lit(daily.agg(F.max("rate_date")).first()[0]).cast("date")
+    following = F.lead("rate_date").over(Window.partitionBy("curr").orderBy("rate_date"))
+    calendar = (daily.withColumn("until", F.coalesce(F.date_sub(following, 1), end))
+                .select("curr", "rate", F.explode(F.sequence("rate_date", "until")).alias("day")))
+    gross = (F.col("tqty") * F.col("uprice")).cast("decimal(20,4)")
+    sums = (sales_clean.groupBy("edid", "curr", F.least("sale_dt", end).alias("day"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum(gross).cast("decimal(28,4)").alias("gross"),
+                 F.sum(gross * (F.lit(1) - F.col("dscnt")).cast("decimal(5,4)"))
+                 .cast("decimal(25,8)").alias("net")))
+    rated = sums.join(calendar, ["curr", "day"], "left").withColumn(
+        "rate", F.when(F.col("curr") == home, F.lit(1).cast("decimal(8,4)")).otherwise(F.col("rate")))
+    lines = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("lines"))), F.lit(0)).cast("bigint")
+    money = lambda c: F.coalesce(F.round(F.sum(F.col(c) * F.col("rate")), 2), F.lit(0)).cast("decimal(38,2)")
+    return rated.groupBy("edid").agg(
+        lines(F.col("rate").isNotNull()).alias("converted_lines"), money("gross").alias("revenue_gbp"),
+        money("net").alias("net_revenue_gbp"), lines(F.col("rate").isNull()).alias("unconverted_lines"))
+
+
 MEMBER_KINDS = {
     "station": ("station_id", ["station_name", "station_region", "station_mgr"]),
     "vendor": ("vendor_id", ["vendor_name", "vendor_score"]),

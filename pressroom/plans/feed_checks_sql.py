@@ -23,6 +23,18 @@ SELECT edid, curr, count(*) AS lines,
        CAST(sum(tqty * uprice * (1 - dscnt)) AS DECIMAL(38,8)) AS net_revenue
 FROM clean_sales GROUP BY edid, curr"""
 
+REVENUE_IN_ONE_CURRENCY_SQL = f"WITH {CLEAN_SALES_CTES},\n" + """
+rates AS (SELECT curr, rate_date, arg_max(rate, rate_id) AS rate FROM exchange_rates
+          WHERE rate IS NOT NULL GROUP BY curr, rate_date),
+rated AS (SELECT s.edid, s.tqty * s.uprice AS gross, s.dscnt,
+                 CASE WHEN s.curr = 'GBP' THEN CAST(1 AS DECIMAL(18,4)) ELSE r.rate END AS rate
+          FROM clean_sales s ASOF LEFT JOIN rates r ON s.curr = r.curr AND s.sale_dt >= r.rate_date)
+SELECT edid, count(rate) AS converted_lines,
+       CAST(COALESCE(round(sum(gross * rate), 2), 0) AS DECIMAL(38,2)) AS revenue_gbp,
+       CAST(COALESCE(round(sum(gross * (1 - dscnt) * rate), 2), 0) AS DECIMAL(38,2)) AS net_revenue_gbp,
+       count(*) - count(rate) AS unconverted_lines
+FROM rated GROUP BY edid"""
+
 EDITION_SALES_SUMMARY_SQL = f"WITH {CLEAN_SALES_CTES}\n" + """
 SELECT edid, count(*) AS lines, CAST(sum(tqty) AS BIGINT) AS units,
        CAST(COALESCE(sum(tqty * uprice) FILTER (WHERE curr = 'EUR'), 0) AS DECIMAL(38,4)) AS revenue_eur,

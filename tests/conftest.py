@@ -42,7 +42,7 @@ def duck(dataset: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in INPUT_TABLES:
+    for t in [*INPUT_TABLES, "exchange_rates"]:
         path = os.path.join(data_dir(dataset), f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
