@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from compare import same_rows
 from conftest import data_dir
 from feeds import feeds, table, ts
+from pressroom import jobs
 from pressroom.functions.numbers import WAREHOUSE_UNITS, guarded_decimal
 from pressroom.plans.extracts import channel_date_matrix
 from pressroom.plans.feed_checks import check_file_headers, net_revenue
@@ -125,3 +126,11 @@ def test_matrix_shows_dates_that_have_sales(spark):
     assert matrix.columns == ["channel_code", "2024-02-01", "2024-03-01"]
     assert sorted(map(tuple, matrix.collect())) == [("A", None, 2), ("B", 4, None)]
     assert channel_date_matrix(rows.where(F.lit(False))).columns == ["channel_code"]
+
+
+def test_matrix_of_the_sales_feed_counts_all_units_of_its_dates(spark):
+    matrix = jobs.channel_date_matrix(spark, data_dir("sf0.001"))
+    units = {r.date_stamp.isoformat(): r.units for r in jobs.daily_units(spark, data_dir("sf0.001")).collect()}
+    assert matrix.columns[1:] == sorted(units)[-14:]
+    shown = matrix.agg(*[F.sum(F.col(f"`{day}`")) for day in matrix.columns[1:]]).first()
+    assert list(shown) == [units[day] for day in matrix.columns[1:]]
