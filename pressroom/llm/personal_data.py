@@ -43,9 +43,11 @@ _ODD_CHAR = re.compile(f"[{''.join(map(re.escape, _CHARS))}]")
 _WORD = "|".join(DIGIT_WORDS)
 _SPELLED = re.compile(rf"\b(?:plus[ -]+)?(?:{_WORD})(?:[ -]+(?:{_WORD})){{6,}}\b", re.I)
 _SPELLED_PART = re.compile(rf"(?:plus[ -]+)|(?:{_WORD})", re.I)
+# A run of spaces is tried from its start only. "at 3.5" or "at 9.30am" is a number, no domain.
 _SIGN = re.compile(
-    r" *[\[({] *(?:(at)|(dot)) *[\])}] *"
-    r"| +(at) +(?=[a-z0-9-]+(?: +dot +| *[\[({] *dot *[\])}] *|\.)[a-z0-9-])| +(dot) +", re.I)
+    r"(?:(?<! ) ++)?[\[({] *(?:(at)|(dot)) *[\])}] *"
+    r"|(?<! ) ++(?:(at) ++(?![0-9]+\.[0-9]+[a-z]*\b(?![.-][a-z0-9]))"
+    r"(?=[a-z0-9-]+(?: +dot +| *[\[({] *dot *[\])}] *|\.)[a-z0-9-])|(dot) ++)", re.I)
 
 
 def _luhn(digits: str) -> bool:
@@ -87,7 +89,7 @@ def _rewrites(text: str) -> list[tuple[int, int, str]]:
         out += [(*m.span(), DIGIT_WORDS.get(m[0].lower(), "+"))
                 for m in _SPELLED_PART.finditer(text, *run.span())]
     lower = text.lower()
-    if "dot" in lower or "at" in lower and re.search(r"[\[({] *at *[\])}]", lower):
+    if "dot" in lower or "at" in lower:
         out += [(*m.span(), "@" if m[1] or m[3] else ".") for m in _SIGN.finditer(text)]
     out.sort()
     kept, end = [], 0
