@@ -7,7 +7,8 @@ become digits, and "at" and "dot" become their signs. The same searches run over
 text, and what they find maps back to the characters that it came from.
 
 Defined results: spans count characters from 0 with an exclusive end. A null or empty text has
-none. A disguised identifier that overlaps a plain one is left out, so plain spans never change.
+none. Plain spans never change; a disguised identifier is listed as well, unless a plain one
+covers all of it.
 """
 
 from __future__ import annotations
@@ -138,7 +139,7 @@ def find_spans(text: str | None) -> list[tuple[int, int, str, bool]]:
     if not text:
         return []
     plain = plain_spans(text)
-    more = [x for x in disguised_spans(text) if not any(x[0] < end and start < x[1] for start, end, _ in plain)]
+    more = [x for x in disguised_spans(text) if not any(start <= x[0] and x[1] <= end for start, end, _ in plain)]
     return sorted([(*x, True) for x in plain] + [(*x, False) for x in more],
                   key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
 

@@ -51,6 +51,13 @@ def test_disguised_identifiers():
         assert find_spans(text) == []
 
 
+def test_disguised_identifiers_that_reach_beyond_plain_ones():
+    for text, plain, whole in (("mail jаne@example.org", "ne@example.org", "jаne@example.org"),
+                               ("jane dot doe@example.org", "doe@example.org", "jane dot doe@example.org")):
+        assert {(text[a:b], p) for a, b, _, p in find_spans(text)} == {(plain, True), (whole, False)}
+    assert [x[3] for x in find_spans("jane@example.org or one two")] == [True]
+
+
 def test_plain_spans_stay_and_long_texts_end(spark):
     texts = [None, "", "a@b.co " * 3, "a" * 300_000 + "@", "1" * 300_000, "1." * 100_000, "+1" * 100_000,
              "a@b.co and c at d dot org", "jаn@b.co"]
