@@ -42,8 +42,9 @@ DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "
 _CHARS = LOOKALIKES | FULL_WIDTH | dict.fromkeys(INVISIBLE, "")
 _ODD_CHAR = re.compile(f"[{''.join(map(re.escape, _CHARS))}]")
 _WORD = "|".join(DIGIT_WORDS)
-_SPELLED = re.compile(rf"\b(?:plus[ -]+)?(?:{_WORD})(?:[ -]+(?:{_WORD})){{6,}}\b", re.I)
-_SPELLED_PART = re.compile(rf"(?:plus[ -]+)|(?:{_WORD})", re.I)
+_DIGIT = rf"(?:{_WORD})(?![^\W\d_])"
+# Digit words in a row become one number, so what parts them goes too.
+_SPELLED = re.compile(rf"(?<![^\W\d_])(?:({_WORD})(?![^\W\d_])(?:[ -]+(?={_DIGIT}))?|plus[ -]+(?=[0-9]|{_DIGIT}))", re.I)
 # A run of spaces is tried from its start only. "at 3.5" or "at 9.30am" is a number, no domain.
 _SIGN = re.compile(
     r"(?:(?<! ) ++)?[\[({] *(?:(at)|(dot)) *[\])}] *"
@@ -86,9 +87,7 @@ def plain_spans(text: str) -> list[tuple[int, int, str]]:
 def _rewrites(text: str) -> list[tuple[int, int, str]]:
     """(start, end, replacement) of every disguise, in order and without overlaps."""
     out = [] if text.isascii() else [(*m.span(), _CHARS[m[0]]) for m in _ODD_CHAR.finditer(text)]
-    for run in _SPELLED.finditer(text):
-        out += [(*m.span(), DIGIT_WORDS.get(m[0].lower(), "+"))
-                for m in _SPELLED_PART.finditer(text, *run.span())]
+    out += [(*m.span(), DIGIT_WORDS[m[1].lower()] if m[1] else "+") for m in _SPELLED.finditer(text)]
     lower = text.lower()
     if "dot" in lower or "at" in lower:
         out += [(*m.span(), "@" if m[1] or m[3] else ".") for m in _SIGN.finditer(text)]

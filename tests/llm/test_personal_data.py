@@ -44,6 +44,10 @@ def test_disguised_identifiers():
             ("mail jаne@exаmple.org", "email", "jаne@exаmple.org"),
             ("call plus four four two zero seven nine four six zero nine five eight.", "phone",
              "plus four four two zero seven nine four six zero nine five eight"),
+            ("host one nine two dot zero dot two dot one is up", "ip", "one nine two dot zero dot two dot one"),
+            ("host 192.0.two.1 is up", "ip", "192.0.two.1"),
+            ("call plus four nine 171 2345678 now", "phone", "plus four nine 171 2345678"),
+            ("card 4111 1111 one one one one 1111", "card", "4111 1111 one one one one 1111"),
             ("host １９２.0.2.1 up", "ip", "１９２.0.2.1")):
         assert source in [text[a:b] for a, b, k, plain in find_spans(text) if k == kind], text
     for text in ("meet me at the dot", "one two three", "at noon dot", "Привет, как дела?", "look at this",
