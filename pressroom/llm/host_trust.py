@@ -5,11 +5,13 @@ path starts with the rule's path, and the longest fitting rule decides. For urls
 the host decides: pages that rules allow seed trust, pages that they block seed distrust. Trust
 follows links, since good hosts link to good ones; distrust follows them backwards, from a
 blocked host to those that link to it. Both are personalised PageRanks over host edges. Subdomains
-are joined with the domain above them in both directions. Pages without a rule lend their host a
+are joined with the domain above them in both directions, and that one with the next, up to the
+domain of two labels, whether or not the domains between have pages. Pages without a rule lend their host a
 little trust, so a host falls only if blocked pages, its own or its neighbours', weigh more.
 
 Defined results: a url that is null or has no ``://`` has an empty host and path; a host without
-any distrust is allowed; null pages have no links.
+any distrust is allowed; null pages have no links. IPv4 addresses, and names longer than the 253
+characters that a host name can have, have no domains above them.
 """
 
 from __future__ import annotations
@@ -64,8 +66,13 @@ def host_edges(pages: DataFrame) -> DataFrame:
     links = (hosts.select("src", F.explode(F.regexp_extract_all("html", F.lit(_LINK), 1)).alias("dst"))
              .select("src", _plain(F.col("dst")).alias("dst")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")))
     names = hosts.select("src").distinct().unionByName(links.select(F.col("dst").alias("src"))).distinct()
-    above = (names.where(r"src rlike '^[^.]+\\.[^.]+\\.'")
-             .select("src", F.regexp_extract("src", r"^[^.]+\.(.*)$", 1).alias("dst"), F.lit(1).cast("long").alias("n")))
+    # Every domain on the way up, from the host itself to the one of two labels.
+    chain = F.expr("transform(sequence(1, size(labels) - 1), i -> array_join(slice(labels, i, size(labels)), '.'))")
+    above = (names.where(r"length(src) <= 253 and src rlike '^[^.]+\\.[^.]+\\.' and not src rlike '^[0-9.]+(:[0-9]*)?$'")
+             .select(F.split("src", r"\.").alias("labels")).select(chain.alias("up"))
+             .select(F.explode(F.expr("arrays_zip(slice(up, 1, size(up) - 1), slice(up, 2, size(up) - 1))")).alias("step"))
+             .select(F.col("step")["0"].alias("src"), F.col("step")["1"].alias("dst"), F.lit(1).cast("long").alias("n"))
+             .distinct())
     both = above.unionByName(above.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n"))
     return (links.unionByName(both).where("src <> dst and src <> '' and dst <> ''")
             .groupBy("src", "dst").agg(F.sum("n").alias("n")))

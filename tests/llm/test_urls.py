@@ -1,6 +1,6 @@
 """URL rules, and how trust and distrust spread between hosts."""
 
-from pressroom.llm.host_trust import judge_urls
+from pressroom.llm.host_trust import Rule, host_edges, judge_urls
 from tests.llm.odd_rows import rows_of
 
 SCHEMA = "page_id long, url string, html string, host int, mass int"
@@ -34,3 +34,15 @@ def test_links_to_blocked_hosts_count_against_a_host(spark):
            (103, "http://fine.xyz/", None, 1, 1)], SCHEMA)
     found = rows_of(judge_urls(pages), "page_id")
     assert [found[i].verdict for i in (0, 100, 101, 102, 103)] == ["block", "block", "allow", "allow", "allow"]
+
+
+def test_distrust_passes_domains_without_pages(spark):
+    pages = spark.createDataFrame(
+        [(i, f"http://farm.xyz/spam/{i}", None, 1, 1) for i in range(60)]
+        + [(100, "http://blog.x.farm.xyz/", None, 1, 1), (101, "http://blog.x.calm.xyz/", None, 1, 1),
+           (102, "http://192.0.2.1/", None, 1, 1)], SCHEMA)
+    steps = {(r.src, r.dst) for r in host_edges(pages).collect() if len(r.src) > len(r.dst)}
+    assert steps == {(f"blog.x.{d}.xyz", f"x.{d}.xyz") for d in ("farm", "calm")} | {
+        (f"x.{d}.xyz", f"{d}.xyz") for d in ("farm", "calm")}
+    found = rows_of(judge_urls(pages, (Rule("farm.xyz", "/spam/", "block"),)), "page_id")
+    assert [found[i].verdict for i in (0, 100, 101, 102)] == ["block", "block", "allow", "allow"]
