@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a ``DataFrame``; its result is written
 as Parquet and read again as the next stage's ``docs``. All stages but the last keep the columns
-of ``documents``.
+of ``documents``; the last returns ``position``, the place of each document in the mix.
 """
 
 from __future__ import annotations
@@ -10,12 +10,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pressroom.llm.exact_dedup import drop_copies
 from pressroom.llm.queries import token_digests
 from pressroom.llm.shingle_join import drop_near_copies
 from pressroom.llm.source_mixing import in_mixed_order
-from pressroom.llm.storage import settle
+from pressroom.llm.storage import settle, with_positions
 from pressroom.llm.toxicity import drop_toxic
 from pressroom.sources.tables import read_table
 
@@ -41,8 +42,14 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token counts and digests, by the rank file in ``TOKENIZER_DIR``."""
-    return token_digests(docs, os.environ["TOKENIZER_DIR"])
+    """Token counts and digests, by the rank file in ``TOKENIZER_DIR``, in the order in which
+    ``docs`` was written and with each document's ``position`` in it."""
+    # The position travels with the id, since ids may repeat.
+    placed = with_positions(docs).select(F.struct("doc_id", "position").alias("doc_id"), "text")
+    digests = token_digests(placed, os.environ["TOKENIZER_DIR"])
+    columns = [c for c in digests.columns if c != "doc_id"]
+    # Stored before the sort, which reads its input twice.
+    return settle(digests.select("doc_id.*", *columns), "token-digests").orderBy("position")
 
 
 STAGES = [
@@ -55,8 +62,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over ``documents``."""
+    """All stages over ``documents``; the result is sorted into the mix."""
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
+    *first, (_, last) = STAGES
+    for name, stage in first:
         docs = settle(stage(spark, docs, data_dir), f"pipeline-{name.replace(' ', '-')}")
-    return docs
+    return last(spark, docs, data_dir)

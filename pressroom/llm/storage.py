@@ -5,6 +5,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pressroom.plans.store import work_root
 
@@ -17,3 +19,20 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_root(df.sparkSession)}/pressroom-llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_positions(stored: DataFrame) -> DataFrame:
+    """``stored``, a folder of Parquet files as Spark writes them, with each row's ``position``
+    (from 0, without gaps) in the order in which the rows were written.
+
+    Reading keeps no order between files: Spark deals them out by size.
+    """
+    name = F.col("file_name")
+    number = lambda pattern: F.regexp_extract(name, pattern, 1).try_cast("long")
+    files = stored.select("_metadata.file_name").groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
+    before = (Window.orderBy(number("^part-([0-9]+)"), number(r"-c([0-9]+)\."), name)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    starts = files.select(name.alias("file"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    return (stored.select("*", "_metadata.file_name", "_metadata.row_index")
+            .join(F.broadcast(starts), name == F.col("file"))
+            .select(*stored.columns, (F.col("start") + F.col("row_index")).alias("position")))
