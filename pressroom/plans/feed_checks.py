@@ -19,7 +19,6 @@ from pressroom.operators.members import ORDER
 from pressroom.plans.cleansing import HUMIDITY_RANGE, MAX_DISCOUNT, read_daily, read_sales
 from pressroom.plans.facts import sales_revenue
 from pressroom.schemas import META_FIELDS, REPORT_DECIMAL, STAGING_SIZES
-from pressroom.sources.landing import CSV_OPTIONS
 
 LATE_DAYS = 30
 
@@ -403,18 +402,18 @@ def check_file_headers(landing: DataFrame) -> DataFrame:
     feed = F.regexp_extract("file_name", "^(daily|sales|meta)_", 1)
     expected = F.create_map(*[F.lit(x) if isinstance(x, str) else F.array(*map(F.lit, x))
                               for item in EXPECTED_HEADERS.items() for x in item])
-    width = 64  # more fields than any feed has; names beyond are cut by the CSV reader
     line = F.regexp_replace(F.regexp_replace("raw_line", r"\r\z", ""), "^\ufeff", "")
-    fields = F.from_csv(line, ", ".join(f"c{i} string" for i in range(width)), CSV_OPTIONS)
+    # All fields, however many: a comma and then a quoted field or what precedes the next comma.
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "raw_line"), F.lit(
+        r',(\s*+"(?:[^"]++|"")*+"[^,]*+|[^,]*+)'), 1)
     is_header = F.col("line_no") == F.when(F.col("feed") == "daily", 2).otherwise(1)
     loads = (landing.withColumn("feed", feed).where("feed <> ''").groupBy("file_name", "load_time", "feed")
              .agg(F.max(F.when(is_header, line)).alias("raw_line")))
-    commas = F.array(*[F.col(f"f.c{i}") for i in range(1, width)])
-    # Fields after the last one of the line are absent, not empty.
-    last = F.size(F.split(F.regexp_replace("raw_line", '"[^"]*"', ""), ",")) - 1
-    names = F.transform(F.slice(commas, 1, F.greatest(last, F.lit(0))), lambda x: F.replace(
-        F.lower(F.trim(F.coalesce(x, F.lit("")))), F.lit("/"), F.lit("_")))
-    found = loads.withColumn("f", fields).select(
+    unquoted = lambda x: F.replace(F.regexp_replace(x, r'(?s)^\s*"(.*)"\s*$', "$1"), F.lit('""'), F.lit('"'))
+    # The first field is the line id.
+    names = F.transform(F.slice(fields, 2, F.size(fields)), lambda x: F.replace(
+        F.lower(F.trim(unquoted(x))), F.lit("/"), F.lit("_")))
+    found = loads.select(
         "file_name", "load_time", F.coalesce(F.when(F.col("raw_line").isNotNull(), names),
                                              F.array().cast("array<string>")).alias("names"),
         expected[F.col("feed")].alias("expected"))

@@ -87,13 +87,18 @@ def test_headers_are_compared_with_the_expected_columns(spark):
     lines = [("sales_good.csv", 1, f"﻿ID,{good}\r"),
              ("sales_swapped.csv", 1, "ID," + good.replace("EdID,Chnl", "chnl , EDID")),
              ("sales_odd.csv", 1, "ID," + good.replace("Curr", "Coin").replace("Typ", "PD")),
+             ("sales_wide.csv", 1, "ID," + good.removesuffix(",Typ") + ",x" * 70 + ',"Far, out",Typ'),
+             ("sales_quoted.csv", 1, '"ID",' + good.replace("EdID", '"EdID"')),
              ("daily_short.csv", 1, "ID,Field1"), ("other.csv", 1, "x")]
     found = {r.file_name: tuple(r)[2:] for r in check_file_headers(spark.createDataFrame(
         [(*line, ts("2024-03-01")) for line in lines], LANDED)).collect()}
     assert found["sales_good.csv"] == ([], [], [], True)
     assert found["sales_swapped.csv"] == ([], [], ["chnl", "edid"], False)
     assert found["sales_odd.csv"] == (["curr", "typ"], ["coin", "pd"], [], False)
-    assert len(found["daily_short.csv"][0]) == 12 and len(found) == 4
+    missing, extra, moved, accepted = found["sales_wide.csv"]
+    assert (missing, set(extra), moved, accepted) == ([], {"x", "far, out"}, ["typ"], False)
+    assert found["sales_quoted.csv"] == ([], [], [], True)
+    assert len(found["daily_short.csv"][0]) == 12 and len(found) == 6
 
 
 def test_numbers_must_fit_their_field_exactly(spark):
