@@ -3,7 +3,7 @@
 
 ``data_dir`` holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels``
 (``doc_id``, ``toxic``), ``pages`` (``page_id``, ``url``, ``html``) and ``embeddings``
-(``vec_id``, ``embedding``) as Parquet.
+(``vec_id``, ``embedding``) as Parquet, and for resampling ``benchmark`` (``text``).
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressroom.llm import byte_bpe, language_id, personal_data, toxicity, vector_search
+from pressroom.llm import byte_bpe, graph_search, language_id, personal_data, toxicity, vector_search
+from pressroom.llm.collocations import find_collocations
 from pressroom.llm.exact_dedup import find_copies
 from pressroom.llm.host_trust import judge_urls
+from pressroom.llm.resampling import resample
 from pressroom.llm.shingle_join import find_near_copies
 from pressroom.llm.source_mixing import mix_sources
 from pressroom.sources.tables import read_table
@@ -92,3 +94,18 @@ def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, personal_data.KINDS),
                         F.sha2(listed(F.filter("found", lambda x: x.plain)), 256).alias("base_sha256"),
                         listed(F.col("found")).alias("spans"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two to four words in each language."""
+    return find_collocations(read_table(spark, data_dir, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twentieth of the longer documents drawn for its likeness to the benchmark's texts."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest vectors found for every twentieth one."""
+    return graph_search.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 
 _RNG = np.random.default_rng(20240607)
 #: A random value for each byte after folding A-Z to lower case; blanks count nothing.
-_BYTE = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64)
-_BYTE[0x41:0x5B] = _BYTE[0x61:0x7B]
+BYTE_VALUES = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_VALUES[0x41:0x5B] = BYTE_VALUES[0x61:0x7B]
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
-_BYTE[_BLANK] = 0
+BYTE_VALUES[_BLANK] = 0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -26,21 +24,29 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 #: Multipliers by place in a shingle, so that order counts.
 _PLACES = _RNG.integers(1 << 62, 1 << 63, 16, dtype=np.uint64) | np.uint64(1)
-#: Powers up to this one are kept between calls.
+#: Powers up to this one are kept between calls, by their base.
 _KEPT = 1 << 21
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n - 1, base)]))
 
 
-@functools.cache
-def _kept_powers(base: np.uint64) -> np.ndarray:
-    return _powers(base, _KEPT)
-
-
 def _first_powers(base: np.uint64, n: int) -> np.ndarray:
-    return _kept_powers(base)[:n] if n <= _KEPT else _powers(base, n)
+    if n > _KEPT:
+        return _powers(base, n)
+    if int(base) not in _POWERS:
+        _POWERS[int(base)] = _powers(base, _KEPT)
+    return _POWERS[int(base)][:n]
+
+
+def word_hashes(raw: np.ndarray, start: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """A hash of each word of ``raw`` (``start`` holds their first places), from the value of each
+    of its bytes. What stands between words must have the value 0."""
+    # A polynomial in the word's bytes, moved to start at power 0.
+    return mix(np.add.reduceat(values[raw] * _first_powers(_STEP, len(raw)), start)
+               * _first_powers(_INVERSE, len(raw))[start])
 
 
 def sort_each(values: np.ndarray, sizes: np.ndarray) -> None:
@@ -63,9 +69,7 @@ def shingle_sets(texts: list[bytes], words: int = 5) -> tuple[np.ndarray, np.nda
     text_end = np.cumsum([len(t) + 1 for t in texts])
     if not len(start):
         return np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
-    # The hash of a word is a polynomial in its bytes, moved to start at power 0.
-    word = mix(np.add.reduceat(_BYTE[raw] * _first_powers(_STEP, len(raw)), start)
-               * _first_powers(_INVERSE, len(raw))[start])
+    word = word_hashes(raw, start)
     last = np.searchsorted(start, text_end)
     first = np.concatenate([[0], last[:-1]])
     count = last - first
