@@ -7,7 +7,9 @@ therefore spread over all runs first and reaches the last round as a handful of
 
 Defined results: a null text counts as empty, so null and empty texts are copies of each other.
 Rows that repeat an id are one document and share its verdict. A row without an id never
-replaces a row with one; where no copy has an id, all of them are kept.
+replaces a row with one; where no copy has an id, all of them are kept. ``drop_copies`` looks at id
+and text together, so of two texts under one id each has its own verdict, and of rows that agree in
+both one stays.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressroom.llm.storage import settle
+from pressroom.llm.storage import settle, without_keys
 
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -59,6 +61,14 @@ def find_copies(docs: DataFrame, runs: int = 64, fan_in: int = 8) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another document with a smaller id already has."""
-    dropped = find_copies(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each text: the one with the smallest id."""
+    row = F.struct("*").alias("row")
+    found = settle(find_copies(docs).select("doc_id", "kept", F.unhex("text_sha256").alias("digest")), "copies")
+    digest = F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("digest")
+    left = without_keys(docs.select("doc_id", digest, row), found.where("not kept").distinct())
+    again = found.where("kept").groupBy("doc_id", "digest").count().where("count > 1")
+    if again.isEmpty():
+        return left.select("row.*")
+    once = left.join(again.select(F.col("digest").alias("repeated")), F.col("digest") == F.col("repeated"), "left_semi")
+    others = without_keys(left, again)
+    return others.select("row.*").unionByName(once.dropDuplicates(["digest"]).select("row.*"))

@@ -6,7 +6,8 @@ Every language has a few centroids, found by clustering its training texts. A te
 language of the most similar centroid; one that is far from all of them is marked as rejected.
 
 The model is fitted on at most ``per_lang`` labelled texts of each language, picked by a hash of
-their id. Defined results: a text without any letter is ``und`` with a score of 0.
+their id. Defined results: a text without any letter is ``und`` with a score of 0; rows that repeat an
+id are each judged by their own text.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
 
 def fit_languages(labelled: DataFrame, per_lang: int = 400, clusters: int = 3) -> LanguageModel:
     """Fit on ``labelled`` (``doc_id``, ``text``, ``lang``); rows without text or language are left out."""
-    rows = labelled.where("text is not null and lang is not null")
+    rows = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     picked = (rows.select("doc_id", F.col("lang").alias("of"))
               .withColumn("nth", F.row_number().over(
                   Window.partitionBy("of").orderBy(F.xxhash64("doc_id"), "doc_id")))

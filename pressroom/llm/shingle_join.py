@@ -23,7 +23,8 @@ nothing; a group is one component by then. What still lies across components is
 Hamming distance of short bit sketches, which no similar pair can exceed.
 
 Defined results: a text without words has an empty set and links with nothing; a text with fewer
-than five words has its whole sequence as its one shingle.
+than five words has its whole sequence as its one shingle. Texts under one id are documents of their
+own: each links by its own text and has its own row.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ from pyspark.sql.window import Window
 
 from pressroom.llm.components import components
 from pressroom.llm.shingles import mix, shingle_sets, sort_each
-from pressroom.llm.storage import settle
+from pressroom.llm.storage import settle, without_keys
 
 #: Linked from this many hundredths of the union on.
 SIMILARITY = 75
@@ -117,15 +118,15 @@ def _enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     w, o = sketch_words(kept[np.repeat(both, own)], own[both], lower[both])
                     words.append(w), of.append(np.flatnonzero(new)[both][o])
             number = np.concatenate([np.arange(len(sizes)), *of]).astype(np.int64)
-            ids = part.column(0).take(pa.array(np.arange(len(sizes))))
+            ids, digests = part.column(0), part.column(2)
             # Rows of documents are grouped by nothing, so copies go to different tasks.
             spread = mix(label.view(np.uint64) + np.arange(len(sizes)).astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([spread, *words]).view(np.int64)),
                  pa.array(label[number]), pa.array(sizes[number].astype(np.int32)),
-                 pa.concat_arrays([ids, pa.nulls(len(number) - len(sizes), ids.type)]),
+                 *(pa.concat_arrays([x, pa.nulls(len(number) - len(sizes), x.type)]) for x in (ids, digests)),
                  pa.array(np.arange(len(number)) < len(sizes))],
-                names=["word", "class", "size", "doc_id", "is_doc"])
+                names=["word", "class", "size", "doc_id", "digest", "is_doc"])
 
 
 def _enter_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,12 +226,13 @@ def _could_match(a: Column, b: Column) -> Column:
     return 100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b)
 
 
-def find_near_copies(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id
-    among the documents that links lead to, its own included."""
+def _placed(docs: DataFrame) -> DataFrame:
+    """One row per document: ``doc_id``, ``digest`` (of its text), ``size`` of its set and ``root``,
+    the same for all that links lead to; null without words."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    entered = docs.select("doc_id", "text").mapInArrow(
-        _enter, f"word long, class long, size int, doc_id {kind}, is_doc boolean")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
+    entered = docs.mapInArrow(
+        _enter, f"word long, class long, size int, doc_id {kind}, digest long, is_doc boolean")
     rows = settle(entered.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("word")))
                   .where("is_doc or n > 1"), "sketch-words")
     members = rows.where("is_doc")
@@ -264,8 +266,10 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
 
     # Texts of the classes that have any candidate, one document for each.
     needed = words.select("class").distinct()
-    holders = (members.join(needed, "class", "left_semi").groupBy("class").agg(F.min("doc_id").alias("holder")))
-    texts = settle(docs.select("doc_id", "text").join(holders, F.col("doc_id") == F.col("holder"))
+    holders = (members.join(needed, "class", "left_semi").groupBy("class")
+               .agg(F.min(F.struct("doc_id", "digest")).alias("holder")))
+    texts = settle(docs.join(holders, F.col("doc_id").eqNullSafe(F.col("holder.doc_id"))
+                             & (F.col("digest") == F.col("holder.digest")))
                    .select("class", "text").dropDuplicates(["class"]), "class-texts")
     bits = settle(texts.mapInArrow(_fold_bits, "class long, size int, bits array<long>"), "class-bits")
     links = _linked(likeliest, texts, bits)
@@ -277,8 +281,10 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
         return (pairs.join(root("a"), "a", "left").join(root("b"), "b", "left")
                 .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
 
+    # A pair has the slack of its smaller set.
+    smaller = F.floor(F.col("size") * SIMILARITY / 100)
     burdened = (common.groupBy("class", "size").agg(F.count(F.lit(1)).alias("burden"))
-                .where(F.col("burden") > _slack_of(F.col("size"))).select("class"))
+                .where(F.col("burden") > _slack_of(smaller)).select("class"))
     rarest = Window.partitionBy("class", "band").orderBy("n", "word")
     again = settle(
         texts.join(burdened, "class", "left_semi").select("class", "text")
@@ -316,8 +322,14 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     more = _linked(open_pairs.join(links, ["a", "b"], "left_anti"), texts, bits)
     roots = components(links.unionByName(more))
 
-    placed = (members.join(roots, F.col("class") == F.col("node"), "left")
-              .select("doc_id", "size", F.when(F.col("size") > 0, F.coalesce("root", "class")).alias("root")))
+    return (members.join(roots, F.col("class") == F.col("node"), "left")
+            .select("doc_id", "digest", "size", F.when(F.col("size") > 0, F.coalesce("root", "class")).alias("root")))
+
+
+def find_near_copies(docs: DataFrame) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id
+    among the documents that links lead to, its own included."""
+    placed = _placed(docs)
     least = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return placed.join(least, "root", "left").select(
         "doc_id", F.col("size").cast("long").alias("n_shingles"),
@@ -325,6 +337,13 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest id."""
-    dropped = find_near_copies(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document of each component: the one with the smallest id. Rows that agree
+    in id and text stay or go together."""
+    placed = settle(_placed(docs).where("root is not null"), "placed-documents")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest"))
+    kept = placed.groupBy("root").agg(first.alias("first")).select(
+        F.col("root").alias("of"), F.col("first.doc_id").alias("kept_id"), F.col("first.digest").alias("kept_digest"))
+    dropped = placed.join(kept, F.col("root") == F.col("of")).where(
+        ~(F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest"))))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.struct("*").alias("row"))
+    return without_keys(rows, dropped.select("doc_id", "digest").distinct()).select("row.*")

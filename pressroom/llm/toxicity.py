@@ -15,7 +15,8 @@ against them the usual word beginnings of ordinary text.
 
 The model is fitted on at most ``max_toxic`` and ``max_ordinary`` labelled documents. Defined
 results: a null or empty text scores as a text without any toxic window; without labelled
-documents of both kinds every score is 0.
+documents of both kinds every score is 0; each row is scored by its own text, and a label counts for
+every row with its id.
 """
 
 from __future__ import annotations
@@ -137,6 +138,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 1200, max_
     A toxic entry occurs in at least ``min_share`` of the toxic texts, and ``contrast`` times as
     often there as in ordinary ones.
     """
+    docs = docs.select("doc_id", "text")
     marked = labels.where("toxic in (0, 1) and doc_id is not null").select(
         F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic"))
     draw = [F.xxhash64("id"), "id"]
@@ -179,6 +181,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those whose text scores as toxic."""
-    toxic = score_toxicity(docs, fit_toxicity(docs, labels)).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text scores as toxic. Rows are kept or left out as they are
+    scored, so no text moves."""
+    model = fit_toxicity(docs, labels)
+    toxic, text = np.array(model.scores) >= 0.5, docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        saving = _Saving(model)
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                levels = saving.levels([t or "" for t in part.column(text).to_pylist()])
+                yield part.filter(pa.array(~toxic[levels]))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -114,3 +114,16 @@ def test_documents_without_id_and_repeated_rows(spark):
     rows = documents(spark, [(None, "a"), (None, "b"), (1, "a"), (2, "c"), (2, "c")])
     found = sorted((r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in find_copies(rows).collect())
     assert found == [(0, 0, 1, True), (0, 1, 2, False), (1, 1, 2, True), (2, 2, 2, True), (2, 2, 2, True)]
+
+
+def test_ids_that_repeat_with_other_texts(spark):
+    words = " ".join(map(str, range(40)))
+    rows = [(1, "a"), (1, "unique"), (0, "a"), (7, "z"), (7, "z"), (None, "z"), (None, "q"), (None, "q")]
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.text) for r in drop_copies(documents(spark, rows)).collect()) == [
+        (-1, "q"), (0, "a"), (1, "unique"), (7, "z")]
+    near = [(1, words + " more"), (1, "unique"), (0, words), (3, words + " x"), (3, words + " y"), (None, words + " z")]
+    kept = drop_near_copies(documents(spark, near)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(0, words), (1, "unique")]
+    # The link between the last two texts is found although their ids repeat.
+    linked = find_near_copies(documents(spark, [(5, "other words"), (5, words), (6, "no"), (6, words + " more")])).collect()
+    assert sorted((r.doc_id, r.component_id) for r in linked if r.n_shingles > 1) == [(5, 5), (6, 5)]
