@@ -47,7 +47,7 @@ SIMILARITY = 75
 BAND, PLAIN_BELOW = 4, 64
 #: Words that more classes share are handled as very common ones.
 COMMON = 20
-TEXTS = 256
+TEXTS = 128
 #: Length of the bit sketches, and classes in a block.
 BITS, BLOCK = 1024, 4096
 #: Rounds of random neighbours end when one finds no more links than this.

@@ -25,7 +25,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 #: Multipliers by place in a shingle, so that order counts.
 _PLACES = _RNG.integers(1 << 62, 1 << 63, 16, dtype=np.uint64) | np.uint64(1)
 #: Powers up to this one are kept between calls, by their base.
-_KEPT = 1 << 21
+_KEPT = 1 << 19
 _POWERS: dict[int, np.ndarray] = {}
 
 

@@ -36,7 +36,8 @@ from pressroom.llm.storage import settle
 
 FRAME = b"<text-window-16>"
 WINDOW = 40  # characters; longer words are several windows
-CACHED_WINDOWS = 300_000
+CACHED_WINDOWS = 200_000
+TEXTS = 200  # looked at together
 TOP = 12  # heavier windows count as this
 
 
@@ -111,8 +112,8 @@ def _savings(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         saving = _Saving(model)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, len(batch), TEXTS):
+                part = batch.slice(at, TEXTS)
                 levels = saving.levels([t or "" for t in part.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(levels, pa.int32())],
                                                  names=[name, "level"])
@@ -189,8 +190,8 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         saving = _Saving(model)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, len(batch), TEXTS):
+                part = batch.slice(at, TEXTS)
                 levels = saving.levels([t or "" for t in part.column(text).to_pylist()])
                 yield part.filter(pa.array(~toxic[levels]))
 
