@@ -44,9 +44,10 @@ from pressroom.plans.warehouse import (
     middle_load_time,
     replay_by_load_day,
     resume_load,
+    seeded_channels,
     split_at,
 )
-from pressroom.schemas import SUMMED, UNKNOWN, UNKNOWN_CHANNEL
+from pressroom.schemas import SUMMED
 from pressroom.sources import landing
 from pressroom.sources.current import current_lines
 from pressroom.sources.tables import INPUT_TABLES, read_feeds, read_table, table_path
@@ -324,11 +325,11 @@ def load_dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dim_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels as loaded from sales codes, each named by its code (before dictionary names);
-    the seeded unknown channel keeps its own name."""
-    dim = _star(spark, data_dir).dim_channel
-    own = F.when(F.col("channel_code") == UNKNOWN, F.lit(UNKNOWN_CHANNEL["channel_name"])) \
-           .otherwise(F.col("channel_code"))
-    return dim.withColumn("channel_name", own)
+    the unknown channel has a name of its own only if no sale carries its code."""
+    store, version, star = published(spark, data_dir)
+    named = seeded_channels(store.read_staged(version, "clean_sales"))
+    return star.dim_channel.select("channel_id", "channel_code").join(named, "channel_code").select(
+        "channel_id", "channel_code", "channel_name")
 
 
 def channel_names(spark: SparkSession, data_dir: str) -> DataFrame:

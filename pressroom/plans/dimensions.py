@@ -118,16 +118,18 @@ def apply_channel_names(channels: DataFrame, dictionary: DataFrame) -> DataFrame
 
 
 def product_members(clean_sales: DataFrame, clean_daily: DataFrame, realigned: DataFrame,
-                    by: Sequence[str] = ()) -> DataFrame:
+                    by: Sequence[str] = (), landed: DataFrame | None = None) -> DataFrame:
     """One member per sold edition (with its metadata) and one per daily product type.
 
     An edition takes title, category, language and author from the earliest metadata line
     for it; without one they stay NULL. Editions that are described but never sold are not
     members. In a multi-batch load an edition is inserted by the batch in which it is first
-    sold, and, as that batch's own load would, sees only that batch's metadata.
+    sold and takes its metadata from all lines that had landed by then; ``landed`` holds the
+    realigned lines of all batches so far, earlier loads included (default: ``realigned``).
     """
     attrs = ["title", "category", "language", "author_id"]
-    meta = realigned.where(F.col("publication_ed").isNotNull()).select(
+    described = realigned if landed is None else landed
+    meta = described.where(F.col("publication_ed").isNotNull()).select(
         *by, *ORDER, F.col("publication_ed").alias("edid"),
         F.col("publication_title").alias("title"),
         F.col("publication_cat").alias("category"),
@@ -135,8 +137,10 @@ def product_members(clean_sales: DataFrame, clean_daily: DataFrame, realigned: D
     if by:
         b = by[0]
         sold = clean_sales.groupBy("edid").agg(F.min(b).alias("first_batch"))
-        per_batch = earliest_per_key(meta, ["edid", b], attrs).withColumnRenamed(b, "first_batch")
-        editions = sold.join(per_batch, on=["edid", "first_batch"], how="left")
+        # The earliest line of all is also the earliest of those that landed up to any later batch.
+        known = F.col(b) <= F.col("first_batch")
+        editions = (sold.join(earliest_per_key(meta, ["edid"], attrs, extra=by), on="edid", how="left")
+                    .select("edid", "first_batch", *[F.when(known, F.col(a)).alias(a) for a in attrs]))
         types = clean_daily.groupBy("typ").agg(F.min(b).alias("first_batch"))
     else:
         sold = clean_sales.select("edid").distinct()

@@ -48,7 +48,7 @@ def star_join(star: Star) -> DataFrame:
     c = star.dim_channel.select("channel_id", "channel_code", "channel_name")
     v = star.dim_vendor.select("vendor_id", "vendor_name")
     a = star.dim_author.select("author_id", "first_name", "last_name")
-    out = (f.drop("year_no").join(t, "time_id").join(dc, "dc_id").join(p, "product_id")
+    out = (f.drop("year_no", "month_no").join(t, "time_id").join(dc, "dc_id").join(p, "product_id")
            .join(c, "channel_id").join(v, "vendor_id", "left").join(a, "author_id", "left"))
     return out.select(*GRAIN, *MEASURES, "year_no", "quarter_no", "month_no", "dc_name",
                       "region", "title", "category", "language", "author_id", "channel_name",
@@ -219,7 +219,7 @@ def dc_monthly_kpis(star: Star) -> DataFrame:
     """Monthly performance of each DC, the unknown DC included; ratios unrounded."""
     t = star.dim_time.select("time_id", "year_no", "month_no")
     dc = star.dim_dc.select("dc_id")
-    rows = star.fact.drop("year_no").join(t, "time_id").join(dc, "dc_id")
+    rows = star.fact.drop("year_no", "month_no").join(t, "time_id").join(dc, "dc_id")
     out = rows.groupBy("dc_id", "year_no", "month_no").agg(
         F.count(F.lit(1)).alias("facts"),
         F.sum("units_sold").cast(REPORT_DECIMAL).alias("units_sold"),

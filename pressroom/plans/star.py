@@ -25,7 +25,7 @@ TABLE_SCHEMAS = {
         "vendor_id string, printrun bigint, binding_cost decimal(28,4), "
         "units_sold decimal(28,4), unit_price double, discount double, "
         "revenue decimal(28,4), returns_count bigint, temperature double, humidity double, "
-        "vendor_score double, gross_margin_pct double, load_ts timestamp, year_no int",
+        "vendor_score double, gross_margin_pct double, load_ts timestamp, year_no int, month_no int",
 }
 
 REJECTED_SCHEMA = (

@@ -7,7 +7,7 @@ version directory is never overwritten, and nothing is deleted.
 
 Layout under the store root::
 
-    v000001/dim_time/ ... v000001/fact_production_sales/year_no=.../ v000001/_MANIFEST
+    v000001/dim_time/ ... v000001/fact_production_sales/year_no=.../month_no=.../ v000001/_MANIFEST
     v000002/...
 
 The manifest is a small JSON document written last; it records the load time stamp, the
@@ -22,6 +22,7 @@ import re
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from pressroom.plans.id_register import REGISTER, REGISTER_SCHEMA
 from pressroom.plans.star import REJECTED_SCHEMA, Star, conform_to, table_schema
 from pressroom.schemas import STAR_TABLES
 
@@ -132,26 +133,27 @@ class WarehouseStore:
         return json.loads(self._fs.read_text(f"{self._dir(version)}/{MANIFEST}"))
 
     def read(self, version: int, fact_parts: dict[str, int] | None = None) -> Star:
-        """The star of a version; its fact is assembled from the year partitions its
-        manifest names (``fact_parts``: year -> version holding that year's rows)."""
+        """The star of a version; its fact is assembled from the months its manifest names
+        (``fact_parts``: month as ``year-month`` -> version holding that month's rows)."""
         base = self._dir(version)
         if fact_parts is None:
             fact_parts = self.manifest(version)["fact_parts"]
-        tables = {name: self.spark.read.parquet(f"{base}/{name}")
+        kept = self.manifest(version).get("tables", {}) if self._fs.exists(f"{base}/{MANIFEST}") else {}
+        tables = {name: self.spark.read.parquet(f"{self._dir(kept.get(name, version))}/{name}")
                   for name in STAR_TABLES if name != "fact_production_sales"}
         return Star(**tables, fact_production_sales=self.read_fact(fact_parts))
 
     def read_fact(self, fact_parts: dict[str, int]) -> DataFrame:
-        """Union of year partitions kept by different versions; each group is read with its
-        own base path, so a filter on ``year_no`` still prunes partitions."""
+        """Union of months kept by different versions; each group is read with its own base
+        path, so a filter on ``year_no`` and ``month_no`` still prunes partitions."""
         by_version: dict[int, list[str]] = {}
-        for year, version in sorted(fact_parts.items()):
-            by_version.setdefault(int(version), []).append(year)
+        for month, version in sorted(fact_parts.items()):
+            by_version.setdefault(int(version), []).append(month)
         out = None
-        for version, years in sorted(by_version.items()):
+        for version, months in sorted(by_version.items()):
             base = f"{self._dir(version)}/fact_production_sales"
             part = self.spark.read.option("basePath", base).parquet(
-                *[f"{base}/year_no={y}" for y in years])
+                *[f"{base}/year_no={y}/month_no={m}" for y, m in (month.split("-") for month in months)])
             part = conform_to(part, "fact_production_sales")
             out = part if out is None else out.unionByName(part)
         if out is None:
@@ -163,6 +165,14 @@ class WarehouseStore:
         """An intermediate table the load kept (for example its cleaned feeds)."""
         return self.spark.read.parquet(f"{self._dir(version)}/_staging/{name}")
 
+    def register(self) -> DataFrame | None:
+        """The newest complete register of surrogate ids, that of an unpublished load included."""
+        for version in reversed(self._versions()):
+            path = f"{self._dir(version)}/_staging/{REGISTER}"
+            if self._fs.exists(f"{path}/_SUCCESS"):
+                return self.spark.read.schema(REGISTER_SCHEMA).parquet(path)
+        return None
+
     def read_rejected(self, version: int) -> DataFrame:
         path = f"{self._dir(version)}/rejected_daily"
         return self.spark.read.schema(REJECTED_SCHEMA).parquet(path)
@@ -206,9 +216,9 @@ class Version:
                 carried: dict[str, int] | None = None) -> tuple[int, Star]:
         """Write every table, check the written star, then mark the version complete.
 
-        The fact holds only the year partitions this load rewrote; ``carried`` names the
-        other years and the earlier versions that keep them, so an incremental load writes
-        the years it touches, not the whole fact. ``gate`` receives the star as written
+        The fact holds only the months this load rewrote; ``carried`` names the other months
+        and the earlier versions that keep them, so an incremental load writes the months it
+        touches, not the whole fact. ``gate`` receives the star as written
         (read back from storage, so the check does not recompute the load) and returns
         violation counts; any non-zero count stops the load before the manifest is written,
         so nothing is published.
@@ -218,22 +228,24 @@ class Version:
                 continue
             df = conform_to(df, name)
             if name == "fact_production_sales":
-                df.sortWithinPartitions("year_no", "time_id").write.mode("errorifexists") \
-                  .partitionBy("year_no").parquet(f"{self.base}/{name}")
+                # Small months share a task and large ones are split.
+                df.hint("rebalance", "year_no", "month_no").sortWithinPartitions("year_no", "month_no", "time_id") \
+                  .write.mode("errorifexists").partitionBy("year_no", "month_no").parquet(f"{self.base}/{name}")
             else:
                 df.write.mode("errorifexists").parquet(f"{self.base}/{name}")
         rejected.write.mode("errorifexists").parquet(f"{self.base}/rejected_daily")
-        years = [name.split("=", 1)[1] for name in
-                 self.store._fs.children(f"{self.base}/fact_production_sales")
-                 if name.startswith("year_no=")]
-        parts = {**(carried or {}), **{y: self.number for y in years}}
+        fact = f"{self.base}/fact_production_sales"
+        months = [f"{year.split('=')[1]}-{month.split('=')[1]}"
+                  for year in self.store._fs.children(fact) if year.startswith("year_no=")
+                  for month in self.store._fs.children(f"{fact}/{year}") if month.startswith("month_no=")]
+        parts = {**(carried or {}), **{m: self.number for m in months}}
         written = self.store.read(self.number, parts)
         if gate is not None:
-            # Years carried from earlier versions passed the gate when they were written, and
+            # Months carried from earlier versions passed the gate when they were written, and
             # dimensions only grow, so their keys still resolve; the grain includes the date,
-            # so no grain spans two years. Checking the rewritten years is enough.
+            # so no grain spans two months. Checking the rewritten months is enough.
             rewritten = written.replace(
-                fact_production_sales=self.store.read_fact({y: self.number for y in years}))
+                fact_production_sales=self.store.read_fact({m: self.number for m in months}))
             violations = {k: v for k, v in gate(rewritten).items() if v}
             if violations:
                 raise LoadRejected(violations)
@@ -241,6 +253,18 @@ class Version:
         self.store._fs.write_whole(f"{self.base}/{MANIFEST}", json.dumps(manifest, sort_keys=True))
         return self.number, written
 
+    def publish_with(self, earlier: int, name: str, df: DataFrame, manifest: dict) -> tuple[int, Star]:
+        """Publish a star that differs from that of version ``earlier`` in the one dimension ``name``.
+
+        Only this table is written; the manifest names the versions that hold the others.
+        """
+        self.write_table(name, df)
+        before = self.store.manifest(earlier)
+        tables = {t: before.get("tables", {}).get(t, earlier) for t in STAR_TABLES if t != "fact_production_sales"}
+        manifest = {**before, **manifest, "fact_parts": before["fact_parts"], "tables": {**tables, name: self.number}}
+        self.store._fs.write_whole(f"{self.base}/{MANIFEST}", json.dumps(manifest, sort_keys=True))
+        return self.number, self.store.read(self.number)
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     return _Fs(spark, path).exists(path)

@@ -4,7 +4,8 @@ All loads share one engine, ``load_batches``. It cleans the given feed lines, fi
 dimension members they introduce, conforms and rolls the lines up to the fact grain, and
 upserts the result into an existing star:
 
-- dimensions are insert-only: an existing member keeps its id and attributes;
+- dimensions are insert-only: an existing member keeps its id and attributes, and ids come from
+  a lasting register, so no id ever changes its meaning;
 - a grain present in the load gets all eleven measures and ``load_ts`` replaced, never
   added to; other stored grains stay as they are.
 
@@ -25,12 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.functions.dates import utc_date
-from pressroom.operators.members import (
-    assign_surrogate_keys,
-    literal_row,
-    max_id,
-    new_members,
-)
+from pressroom.operators.members import literal_row, new_members
 from pressroom.operators.upsert import fact_upsert
 from pressroom.plans.audits import constraint_violations
 from pressroom.plans.cleansing import clean_daily, clean_meta, clean_sales, realign_meta
@@ -51,6 +47,7 @@ from pressroom.plans.facts import (
     latest_batch_per_grain,
     split_by_dc,
 )
+from pressroom.plans.id_register import REGISTER, coded, give_ids, grow_register
 from pressroom.plans.star import Star, conform_to, empty_star, fact_by_grain
 from pressroom.plans.store import WarehouseStore
 from pressroom.schemas import GRAIN, UNKNOWN_CHANNEL, UNKNOWN_DC, UNKNOWN_VENDOR
@@ -78,7 +75,7 @@ class Load:
     rejected: DataFrame
     conformed: DataFrame
     cleaned: Cleaned
-    touched_years: list[int]
+    touched_months: list[str]
 
 
 def _keep(name: str, df: DataFrame) -> DataFrame:
@@ -138,6 +135,11 @@ def _with_seed(candidates: DataFrame, row: dict, key: str, by: Sequence[str],
     return out
 
 
+def seeded_channels(sales: DataFrame, by: Sequence[str] = (), first: Column | None = None) -> DataFrame:
+    """The channels of cleaned sales, each named by its code, and the unknown one if none is called so."""
+    return _with_seed(channel_members(sales, by), UNKNOWN_CHANNEL, "channel_code", by, first)
+
+
 def _as_of(existing: DataFrame, new: DataFrame, by: Sequence[str], batch_type) -> DataFrame:
     """Members visible to the load: existing ones (always known) and new ones with their batch."""
     if not by:
@@ -156,19 +158,22 @@ def _fact_rows(rolled: DataFrame, products: DataFrame, channels: DataFrame) -> D
     return out.withColumns({
         "time_id": (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("bigint"),
         "year_no": F.year(d),
+        "month_no": F.month(d),
         "fact_id": F.sha2(F.concat_ws("|", *tagged), 256),
     })
 
 
 def load_batches(existing: Star, feeds: Feeds, by: Sequence[str] = (),
-                 load_ts: Column | None = None, stage=_keep, write_table=_keep) -> Load:
+                 load_ts: Column | None = None, stage=_keep, write_table=_keep,
+                 register: DataFrame | None = None, landed_meta: DataFrame | None = None) -> Load:
     """Apply feed lines to ``existing`` with insert-only dimensions and a replacing upsert.
 
     Without ``by`` the lines form one batch stamped ``load_ts``. With ``by=["batch"]`` each
     batch is stamped with its latest ``load_time`` and batches apply in batch order.
     ``stage`` stores intermediate tables (see ``clean_feeds``) and ``write_table`` the final
-    dimensions, which the fact then reads. The returned fact holds the year partitions the
-    load touches (``touched_years``); other years are unchanged.
+    dimensions, which the fact then reads. ``register`` holds all ids given so far (if any) and ``landed_meta`` the realigned metadata of all batches so far, for the new
+    editions of a load with ``by``. The returned fact holds the months the load touches
+    (``touched_months``); other months are unchanged.
     """
     by = list(by)
     cleaned = clean_feeds(feeds, by, stage)
@@ -187,20 +192,20 @@ def load_batches(existing: Star, feeds: Feeds, by: Sequence[str] = (),
     # Candidate members of this load, then the ones the star does not have yet.
     dc_c = _with_seed(dc_members(meta, by), UNKNOWN_DC, "dc_id", by, first)
     vendor_c = _with_seed(vendor_members(realigned, by), UNKNOWN_VENDOR, "vendor_id", by, first)
-    channel_c = _with_seed(channel_members(sales, by), UNKNOWN_CHANNEL, "channel_code", by, first)
-    channel_c = apply_channel_names(channel_c, feeds.dictionary)
+    channel_c = apply_channel_names(seeded_channels(sales, by, first), feeds.dictionary)
 
-    new_time = new_members(time_members(daily, sales, by), existing.dim_time, ["dt"])
+    time_c = time_members(daily, sales, by)
+    product_c = product_members(sales, daily, realigned, by, landed_meta)
+    stamp = load_ts if load_ts is not None else F.current_timestamp()
+
+    new_time = new_members(time_c, existing.dim_time, ["dt"])
     new_dc = new_members(dc_c, existing.dim_dc, ["dc_id"])
     new_author = new_members(author_members(realigned, by), existing.dim_author, ["author_id"])
     new_vendor = new_members(vendor_c, existing.dim_vendor, ["vendor_id"])
-    new_channel = assign_surrogate_keys(
-        new_members(channel_c, existing.dim_channel, ["channel_code"]),
-        ["channel_code"], "channel_id", max_id(existing.dim_channel, "channel_id"))
-    new_product = assign_surrogate_keys(
-        new_members(product_members(sales, daily, realigned, by), existing.dim_product,
-                    ["edid", "typ"]),
-        ["edid", "typ"], "product_id", max_id(existing.dim_product, "product_id"))
+    new_channel = give_ids(new_members(channel_c, existing.dim_channel, ["channel_code"]),
+                           existing.dim_channel, "dim_channel", ["channel_code"], register)
+    new_product = give_ids(new_members(product_c, existing.dim_product, ["edid", "typ"]),
+                           existing.dim_product, "dim_product", ["edid", "typ"], register)
 
     def grown(name: str, new: DataFrame) -> DataFrame:
         old = getattr(existing, name)
@@ -216,18 +221,28 @@ def load_batches(existing: Star, feeds: Feeds, by: Sequence[str] = (),
         "dim_product": grown("dim_product", new_product),
     })
 
+    # The register is stored before anything is published.
+    in_days = bool(by) and batch_type.typeName() == "date"
+    came = [coded(c, name, "first_batch") for name, c in
+            {"dim_time": time_c, "dim_channel": channel_c, "dim_product": product_c}.items()] if in_days else []
+    grown_register = grow_register(
+        register, {name: dims[name] for name in ("dim_time", "dim_channel", "dim_product")}, utc_date(stamp),
+        came[0].unionByName(came[1]).unionByName(came[2]) if in_days else None)
+
     if by:
         # A line of batch d sees the members known after batch d: keep the new vendors and
         # DCs with the batch that first named them.
         staged = _each(stage, {
             "new_dim_vendor": new_vendor.select("vendor_id", "vendor_score", "first_batch"),
             "new_dim_dc": new_dc.select("dc_id", "first_batch"),
+            REGISTER: grown_register,
         })
         new_vendor, new_dc = staged["new_dim_vendor"], staged["new_dim_dc"]
         vendors = _as_of(existing.dim_vendor.select("vendor_id", "vendor_score"), new_vendor,
                          by, batch_type)
         dcs = _as_of(existing.dim_dc.select("dc_id"), new_dc, by, batch_type)
     else:
+        stage(REGISTER, grown_register)
         vendors = dims["dim_vendor"].select("vendor_id", "vendor_score")
         dcs = dims["dim_dc"].select("dc_id")
 
@@ -238,29 +253,28 @@ def load_batches(existing: Star, feeds: Feeds, by: Sequence[str] = (),
     if by:
         rolled = latest_batch_per_grain(rolled, by[0]).join(stamps, on=by, how="inner").drop(*by)
     else:
-        rolled = rolled.withColumn("load_ts", load_ts if load_ts is not None
-                                   else F.current_timestamp())
+        rolled = rolled.withColumn("load_ts", stamp)
 
-    # Years the load can touch: those of its cleaned dates (a small list). Only these year
-    # partitions of the stored fact are read and rewritten; the others stay where they are.
-    touched = sorted(r[0] for r in daily.select(F.year("reading_dt"))
-                     .union(sales.select(F.year("sale_dt"))).distinct().collect())
+    # Months the load can touch: those of its cleaned dates (a small list). Only these parts of
+    # the stored fact are read and rewritten; the others stay where they are.
+    touched = sorted((r[0].year, r[0].month) for r in daily.select(F.trunc("reading_dt", "month"))
+                     .union(sales.select(F.trunc("sale_dt", "month"))).distinct().collect())
     stored = conform_to(existing.fact, "fact_production_sales") \
-        .where(F.col("year_no").isin(touched))
+        .where((F.col("year_no") * 12 + F.col("month_no")).isin([12 * y + m for y, m in touched]))
     incoming = _fact_rows(rolled, dims["dim_product"], dims["dim_channel"])
     fact = fact_upsert(stored, conform_to(incoming, "fact_production_sales"))
     star = Star(**dims, fact_production_sales=fact)
     rejected = rejected.select(*[c for c in rejected.columns if c not in by])
     return Load(star=star, rejected=rejected, conformed=conformed, cleaned=cleaned,
-                touched_years=touched)
+                touched_months=[f"{y}-{m}" for y, m in touched])
 
 
-def _carried(store: WarehouseStore, version: int | None, touched: list[int]) -> dict[str, int]:
-    """Year partitions of a published version that a load leaves untouched."""
+def _carried(store: WarehouseStore, version: int | None, touched: list[str]) -> dict[str, int]:
+    """Months of a published version that a load leaves untouched."""
     if version is None:
         return {}
     parts = store.manifest(version).get("fact_parts", {})
-    return {y: v for y, v in parts.items() if int(y) not in set(touched)}
+    return {month: v for month, v in parts.items() if month not in touched}
 
 
 def latest_load_time(feeds: Feeds) -> Column:
@@ -281,7 +295,7 @@ def build_warehouse(store: WarehouseStore, feeds: Feeds, load_ts=None, input_key
     stamp = F.lit(load_ts).cast("timestamp") if load_ts is not None else latest_load_time(feeds)
     version = store.begin()
     load = load_batches(empty_star(spark), feeds, load_ts=stamp, stage=version.stage,
-                        write_table=version.write_table)
+                        write_table=version.write_table, register=store.register())
     return version.publish(load.star, load.rejected, {"kind": "full", "input": input_key},
                            gate=constraint_violations)
 
@@ -296,10 +310,10 @@ def incremental_load(store: WarehouseStore, batch: Feeds, load_ts=None,
     stamp = F.lit(load_ts).cast("timestamp") if load_ts is not None else latest_load_time(batch)
     version = store.begin()
     load = load_batches(existing, batch, load_ts=stamp, stage=version.stage,
-                        write_table=version.write_table)
+                        write_table=version.write_table, register=store.register())
     info = {"kind": "incremental", **(manifest or {})}
     return version.publish(load.star, load.rejected, info, gate=constraint_violations,
-                           carried=_carried(store, latest[0], load.touched_years))
+                           carried=_carried(store, latest[0], load.touched_months))
 
 
 def load_day(col: str = "load_time") -> Column:
@@ -340,14 +354,15 @@ def plan_commits(days: list[_dt.date], days_per_commit: int | None = None) -> li
 
 
 def replay_by_load_day(store: WarehouseStore, feeds: Feeds, days_per_commit: int | None = None,
-                       stop_after: int | None = None) -> tuple[int, Star]:
+                       stop_after: int | None = None, repeat_last: bool = False) -> tuple[int, Star]:
     """Apply the feeds landing day by landing day, resuming after the last committed day.
 
     Days are applied strictly in order; ``plan_commits`` groups them. Each commit applies its
     days in one Spark job with per-day semantics and publishes a new version whose manifest
     records the last day applied. A restart continues with the next day, so at most one commit's
     work is repeated. If a day's number of lines has changed since its commit, the whole day is
-    applied again onto the version before it. ``stop_after`` ends the run after that many commits.
+    applied again onto the version before it, and so it is with ``repeat_last``. ``stop_after`` ends
+    the run after that many commits.
     """
     spark = feeds.daily.sparkSession
     lines = dict(landing_days(feeds))
@@ -356,7 +371,7 @@ def replay_by_load_day(store: WarehouseStore, feeds: Feeds, days_per_commit: int
     if latest is not None and latest[1].get("kind") == "replay":
         version, manifest = latest
         done = _dt.date.fromisoformat(manifest["applied_through"])
-        if lines.get(done) != manifest["last_day_lines"]:
+        if repeat_last or lines.get(done) != manifest["last_day_lines"]:
             version = manifest["before"]
             done = _dt.date.fromisoformat(store.manifest(version)["applied_through"]) if version else None
         result = (version, store.read(version)) if version else None
@@ -364,11 +379,14 @@ def replay_by_load_day(store: WarehouseStore, feeds: Feeds, days_per_commit: int
     for days in planned[:stop_after]:
         existing = store.read(result[0]) if result else empty_star(spark)
         version = store.begin()
+        # New editions may have been described on any earlier day.
+        landed = realign_meta(_day_range(feeds, None, days[-1]).meta, [BATCH])
         load = load_batches(existing, _day_range(feeds, done, days[-1]), by=[BATCH],
-                            stage=version.stage, write_table=version.write_table)
+                            stage=version.stage, write_table=version.write_table,
+                            register=store.register(), landed_meta=landed)
         manifest = {"kind": "replay", "applied_through": days[-1].isoformat(),
                     "last_day_lines": lines[days[-1]], "before": result[0] if result else None}
-        carried = _carried(store, result[0] if result else None, load.touched_years)
+        carried = _carried(store, result[0] if result else None, load.touched_months)
         result = version.publish(load.star, load.rejected, manifest, gate=constraint_violations,
                                  carried=carried)
         done = days[-1]
@@ -399,7 +417,7 @@ def resume_load(store: WarehouseStore, feeds: Feeds, input_key: str, load_ts=Non
     stamp = F.lit(load_ts).cast("timestamp") if load_ts is not None else latest_load_time(feeds)
     version = store.begin()
     load = load_batches(empty_star(spark), feeds, load_ts=stamp, stage=version.stage,
-                        write_table=version.write_table)
+                        write_table=version.write_table, register=store.register())
     return version.publish(load.star, load.rejected, {"kind": "full", "input": input_key},
                            gate=constraint_violations)
 
