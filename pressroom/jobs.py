@@ -22,7 +22,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressroom.plans import audits, extracts, feed_checks, reports
+from pressroom.operators.ordering import preview_rows
+from pressroom.plans import audits, comparisons, extracts, feed_checks, history, landed_files, reports
 from pressroom.plans.cleansing import clean_daily as _clean_daily
 from pressroom.plans.cleansing import clean_meta as _clean_meta
 from pressroom.plans.cleansing import clean_sales as _clean_sales
@@ -49,7 +50,7 @@ from pressroom.plans.warehouse import (
 )
 from pressroom.schemas import SUMMED
 from pressroom.sources import landing
-from pressroom.sources.current import current_lines
+from pressroom.sources.current import current_lines, latest_loads
 from pressroom.sources.tables import INPUT_TABLES, read_feeds, read_table, table_path
 from pressroom.streaming import ingest, totals
 from pressroom.streaming import warehouse as stream_warehouse
@@ -674,3 +675,112 @@ def metadata_after_first_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     realigned = realign_meta(read_table(spark, data_dir, "meta_feed"))
     return feed_checks.metadata_after_first_sale(read_table(spark, data_dir, "sales_feed"),
                                                  realigned)
+
+
+# --- whole runs from landed files ---------------------------------------------------------
+
+def load_landed_files(spark: SparkSession, data_dir: str, load_ts=None) -> DataFrame:
+    """Check, stage, cleanse and load landed CSV files into a star of their own; file loads with a
+    wrong header are set aside, and each file's latest accepted load counts."""
+    landing_lines = read_table(spark, data_dir, "landing_lines")
+    land_raw_files(spark, data_dir)
+    out = _output_dir(spark, data_dir, "load_landed_files")
+    admitted, aside = landed_files.admit_loads(landing_lines)
+    admitted.write.mode("errorifexists").parquet(f"{out}/admitted")
+    aside.write.mode("errorifexists").parquet(f"{out}/set_aside")
+    feeds = landed_files.landed_feeds(landing_lines, spark.read.parquet(f"{out}/admitted"),
+                                      read_table(spark, data_dir, "data_dictionary"))
+    names = iter(["stg_daily", "stg_sales", "stg_meta"])
+
+    def staged(df: DataFrame) -> DataFrame:
+        path = f"{out}/{next(names)}"
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    store = _store(spark, data_dir, "landed")
+    return fact_by_grain(_build(store, feeds.map(staged), load_ts, data_key(spark, data_dir))[1])
+
+
+def extracts_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysts' run over CSV files: both readable extracts, and sales by date, channel and type."""
+    out = _output_dir(spark, data_dir, "extracts_from_files")
+    lines = read_table(spark, data_dir, "landing_lines").where(F.col("file_name").rlike("^(daily|sales)_"))
+    latest = latest_loads(lines)
+    landed_files.write_files(lines.join(latest, ["file_name", "load_time"], "left_semi"), f"{out}/files")
+    feeds = {feed: landed_files.read_files(spark, f"{out}/files", feed) for feed in ("daily", "sales")}
+    rows = {}
+    for feed, extract, headers in (("daily", extracts.daily_extract, extracts.DAILY_HEADERS),
+                                   ("sales", extracts.sales_extract, extracts.SALES_HEADERS)):
+        for row in preview_rows(feeds[feed], ["file_name", "row_num"]).collect():
+            log.info("%s: %s", feed, row)
+        rows[feed], aside = extract(feeds[feed])
+        extracts.write_extract(rows[feed], headers, f"{out}/{feed}_csv")
+        aside.write.mode("errorifexists").parquet(f"{out}/{feed}_set_aside")
+    return landed_files.summarise_sales(rows["sales"])
+
+
+# --- history, ids and comparisons ---------------------------------------------------------
+
+def _all_meta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The realigned metadata lines of all file loads."""
+    return realign_meta(read_table(spark, data_dir, "meta_feed"))
+
+
+def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of stations, vendors, authors and editions, written as a history table."""
+    path = f"{_output_dir(spark, data_dir, 'dimension_history')}/history"
+    history.dimension_history(_all_meta(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def fill_missing_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give editions sold before their metadata arrived their title and author, in a new version of
+    the day-by-day star; only the product dimension is written."""
+    store = _store(spark, data_dir, "replay")
+    version, star = replay_by_load_day(store, read_feeds(spark, data_dir))
+    late = history.late_metadata(store.register(), _all_meta(spark, data_dir))
+    filled = history.fill_products(star.dim_product, late)
+    if not filled.exceptAll(star.dim_product.select(filled.columns)).isEmpty():
+        store.begin().publish_with(version, "dim_product", filled, {})
+    return late
+
+
+def reload_keeping_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay all landing days, apply the last one again and reload the whole star, with every id
+    as first published; returns the register of ids."""
+    store = WarehouseStore(spark, f"{_root(spark)}/reload/{data_key(spark, data_dir)}/{uuid.uuid4().hex}")
+    feeds = read_feeds(spark, data_dir)
+    replay_by_load_day(store, feeds)
+    replay_by_load_day(store, feeds, repeat_last=True)
+    _build(store, feeds, input_key=data_key(spark, data_dir))
+    return store.register()
+
+
+def incremental_load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact grains that a load in two steps leaves different from a full load."""
+    return comparisons.fact_differences(incremental_warehouse_load(spark, data_dir), fact_by_grain(_star(spark, data_dir)),
+                                        "stale", "missing", "gap", "different")
+
+
+def withdraw_file(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
+    """Publish the star as if a file (by default the sales file that landed last) had never landed,
+    and return the fact grains that this changes."""
+    feeds = read_feeds(spark, data_dir)
+    if file_name is None:
+        file_name = feeds.sales.agg(F.max(F.struct("load_time", "file_name")).alias("last")).first()["last"]["file_name"]
+    store = WarehouseStore(spark, f"{_root(spark)}/withdrawn/{data_key(spark, data_dir)}/{uuid.uuid4().hex}")
+    _, before = _build(store, feeds, input_key=data_key(spark, data_dir))
+    _, after = _build(store, feeds.map(lambda df: df.where(F.col("file_name") != file_name)))
+    return comparisons.fact_differences(fact_by_grain(before), fact_by_grain(after), "removed", "added", "change", "changed")
+
+
+def vendor_match_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendors guessed from scores against those of the purchase ledger."""
+    return comparisons.vendor_match_check(*_vendored(spark, data_dir), read_table(spark, data_dir, "line_vendors"))
+
+
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five business reports as CSV files in reading order; returns the place of every row."""
+    star, out = _star(spark, data_dir), _output_dir(spark, data_dir, "publish_reports")
+    printed = [reports.print_report(report(star), name, out) for name, report in REPORTS.items()]
+    return functools.reduce(DataFrame.unionByName, printed)

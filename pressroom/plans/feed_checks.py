@@ -311,6 +311,15 @@ MEMBER_KINDS = {
 }
 
 
+def member_rows(realigned: DataFrame) -> DataFrame:
+    """The station, vendor, author and edition of each metadata line as rows of their own:
+    ``kind``, ``id`` and ``attrs`` (as text), without members that have no id."""
+    members = [F.struct(F.lit(kind).alias("kind"), F.col(key).alias("id"),
+                        F.array(*[F.col(a).cast(StringType()) for a in attrs]).alias("attrs"))
+               for kind, (key, attrs) in MEMBER_KINDS.items()]
+    return realigned.select(*ORDER, F.inline(F.array(*members))).where(F.col("id").isNotNull())
+
+
 def ignored_dimension_changes(realigned: DataFrame) -> DataFrame:
     """Per member, the later metadata lines whose attributes differ from the chosen ones.
 
@@ -318,11 +327,7 @@ def ignored_dimension_changes(realigned: DataFrame) -> DataFrame:
     makes them visible. Each line becomes one row per kind of member; lines with equal attributes
     are counted together, and all but those of a member's earliest line are changes.
     """
-    members = [F.struct(F.lit(kind).alias("kind"), F.col(key).alias("id"),
-                        F.array(*[F.col(a).cast(StringType()) for a in attrs]).alias("attrs"))
-               for kind, (key, attrs) in MEMBER_KINDS.items()]
-    rows = realigned.select(*ORDER, F.inline(F.array(*members))).where(F.col("id").isNotNull())
-    variants = rows.groupBy("kind", "id", "attrs").agg(
+    variants = member_rows(realigned).groupBy("kind", "id", "attrs").agg(
         F.count(F.lit(1)).alias("lines"), F.min(F.struct(*ORDER)).alias("first"))
     changed = F.sum("lines") - F.min_by("lines", F.struct("first", "attrs"))
     return (variants.groupBy("kind", "id").agg(changed.alias("changed_lines"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pressroom.operators.ordering import sort_report
+from pressroom.operators.ordering import number_rows, positions, sort_report
 from pressroom.operators.windows import (
     rolling_mean_months,
     rolling_mean_rows,
@@ -161,6 +161,33 @@ def hot_dcs(star: Star, min_return_pct: float = 5, max_margin_pct: float = 15) -
     return sort_report(hot, [("returns_pct", "desc"), ("avg_margin_pct", "asc"), ("dc_id", "asc")])
 
 
+#: The five business reports: their order in print, and the columns that name a row.
+PRINTED = {
+    "top_editions_by_margin": ([("region", "asc"), ("avg_gm", "desc")], ["region", "edid", "title"]),
+    "vendor_cost_trend": ([("vendor_id", "asc"), ("ym", "asc")], ["vendor_id", "ym"]),
+    "channel_mix": ([("edid", "asc"), ("pct_of_total_units", "desc")], ["edid", "channel_code"]),
+    "author_performance": ([("total_revenue", "desc")], ["author_id"]),
+    "hot_dcs": ([("returns_pct", "desc"), ("avg_margin_pct", "asc")], ["dc_id"]),
+}
+
+
+def print_report(report: DataFrame, name: str, path: str) -> DataFrame:
+    """Write a report as CSV in its printed order, under ``path``; returns ``report``, ``position``
+    and ``row_key`` of its rows.
+
+    Rows that the order leaves equal follow their key. With several part files, each one goes on
+    where the one before it ends.
+    """
+    order, keys = PRINTED[name]
+    ordered = number_rows(sort_report(report, [*order, *[(k, "asc") for k in keys]]))
+    ordered.write.mode("errorifexists").parquet(f"{path}/rows/{name}")
+    placed = positions(report.sparkSession.read.schema(ordered.schema).parquet(f"{path}/rows/{name}"))
+    placed.orderBy("position").select(report.columns).write.mode("errorifexists") \
+          .option("header", True).option("escape", '"').csv(f"{path}/csv/{name}")
+    return placed.select(F.lit(name).alias("report"), "position",
+                         F.array(*[F.col(k).cast("string") for k in keys]).alias("row_key"))
+
+
 def _weighted(value: str, weight: str) -> Column:
     both = F.col(value).isNotNull() & F.col(weight).isNotNull()
     num = F.sum(F.when(both, F.col(value) * F.col(weight).cast("double")))

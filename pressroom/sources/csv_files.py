@@ -10,7 +10,7 @@ commas; a doubled quote inside them is one quote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressroom.functions.text import strip_bom
@@ -20,20 +20,24 @@ CSV_READ_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "encoding":
                     "mode": "PERMISSIVE"}
 
 
+def header_line(feed: str) -> Column:
+    """Whether a raw row is a header line (or empty)."""
+    header = (strip_bom("row_num") == "ID") | F.col("row_num").isNull()
+    return header | F.col("dateid_raw").eqNullSafe("DateID") if feed == "daily" else header
+
+
+def typed_rows(raw: DataFrame, feed: str, *keys: Column) -> DataFrame:
+    """Raw text rows with the staging types of ``feed``, after the columns ``keys``."""
+    return raw.select(*keys, *[_typed_field(F.nullif(F.col(name), F.lit("")), dtype).alias(name)
+                               for name, dtype in [("row_num", "bigint"), *FEED_LAYOUT[feed]["fields"]]])
+
+
 def read_feed_csv(spark: SparkSession, paths: str | list[str], feed: str) -> DataFrame:
     """Rows of a feed's CSV files in the feed table's shape, numbers read by plain patterns."""
-    fields = [("row_num", "bigint"), *FEED_LAYOUT[feed]["fields"]]
-    schema = ", ".join(f"`{name}` string" for name, _ in fields)
+    schema = ", ".join(f"`{name}` string" for name in ["row_num", *(name for name, _ in FEED_LAYOUT[feed]["fields"])])
     raw = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(paths)
-    header = (strip_bom("row_num") == "ID") | F.col("row_num").isNull()
-    if feed == "daily":
-        header = header | F.col("dateid_raw").eqNullSafe("DateID")
-    rows = raw.where(~header)
-    return rows.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("load_time"),
-        *[_typed_field(F.nullif(F.col(name), F.lit("")), dtype).alias(name)
-          for name, dtype in fields])
+    return typed_rows(raw.where(~header_line(feed)), feed, F.col("_metadata.file_name").alias("file_name"),
+                      F.col("_metadata.file_modification_time").alias("load_time"))
 
 
 def read_headed_csv(spark: SparkSession, paths: str | list[str], schema=None) -> DataFrame:
