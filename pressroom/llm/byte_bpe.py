@@ -13,17 +13,20 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PART_CHARS = 50_000
-ROWS = 500
+ROWS = 200
 _SAFE_END = re.compile(r"\w(?=[ \n])")
 
 
@@ -42,10 +45,8 @@ def split_long(text: str, size: int = PART_CHARS) -> list[str]:
     return [*parts, text[start:]]
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
-    """``doc_id`` with the token ``ids`` of its whole text."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
+def _encoder(shared: Broadcast, pattern: str) -> Batches:
+    """Turns texts (``doc_id``, ``text``) into token ids."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=shared.value,
                                 special_tokens={})
@@ -60,14 +61,11 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTER
                         pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))],
                     names=["doc_id", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    return encode
 
 
-def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``encoded`` (``doc_id``, ``ids``) with the ``decoded`` bytes."""
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
-
+def _decoder(shared: Broadcast) -> Batches:
+    """Adds the bytes that token ids stand for."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = {rank: piece for piece, rank in shared.value.items()}.__getitem__
         for batch in batches:
@@ -78,9 +76,31 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())],
                                                  names=["doc_id", "ids", "decoded"])
 
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(
-        decode, f"doc_id {kind}, ids array<int>, decoded binary")
+    return decode
+
+
+def _schema(docs: DataFrame) -> str:
+    return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>"
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
+    """``doc_id`` with the token ``ids`` of its whole text."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    return docs.select("doc_id", "text").mapInArrow(_encoder(shared, pattern), _schema(docs))
+
+
+def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``encoded`` (``doc_id``, ``ids``) with the ``decoded`` bytes."""
+    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    return encoded.select("doc_id", "ids").mapInArrow(_decoder(shared), f"{_schema(encoded)}, decoded binary")
+
+
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
+    """Both in one pass: ``doc_id``, its token ``ids`` and the ``decoded`` bytes."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    encode, decode = _encoder(shared, pattern), _decoder(shared)
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: decode(encode(batches)), f"{_schema(docs)}, decoded binary")
 
 
 def rank_file(folder: str) -> str:

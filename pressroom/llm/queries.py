@@ -64,7 +64,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(docs: DataFrame, folder: str) -> DataFrame:
     """Number and digest of the token ids of every text, and the digest of the decoded bytes."""
     ranks = byte_bpe.load_ranks(byte_bpe.rank_file(folder))
-    return byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks).select(
+    return byte_bpe.encode_and_decode(docs, ranks).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

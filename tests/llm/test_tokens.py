@@ -4,7 +4,7 @@ import os
 
 import tiktoken
 
-from pressroom.llm.byte_bpe import PATTERN, decode_ids, encode_texts, load_ranks, rank_file, split_long
+from pressroom.llm.byte_bpe import PATTERN, decode_ids, encode_and_decode, encode_texts, load_ranks, rank_file, split_long
 from tests.llm.odd_rows import documents, rows_of
 
 TEXTS = [None, "", " ", "Hello world's  end \n\n x", "<|endoftext|>", "数字 一二三 🙂" * 50, "a" * 120_000,
@@ -19,6 +19,7 @@ def test_ids_match_and_decode(spark):
     for doc, text in rows:
         assert found[doc].ids == whole.encode_ordinary(text or "")
         assert bytes(found[doc].decoded) == (text or "").encode()
+    assert rows_of(encode_and_decode(documents(spark, rows), ranks)) == found
     assert encode_texts(documents(spark, []), ranks).count() == 0
 
 
