@@ -51,9 +51,10 @@ from pressroom.plans.warehouse import (
 from pressroom.schemas import SUMMED
 from pressroom.sources import landing
 from pressroom.sources.current import current_lines, latest_loads
-from pressroom.sources.tables import INPUT_TABLES, read_feeds, read_table, table_path
+from pressroom.sources.tables import FEED_TABLES, INPUT_TABLES, read_feeds, read_table, table_path
 from pressroom.streaming import ingest, totals
 from pressroom.streaming import warehouse as stream_warehouse
+from pressroom.streaming.common import is_one_file
 
 log = logging.getLogger(__name__)
 
@@ -621,27 +622,39 @@ def units_by_channel_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streams ----------------------------------------------------------------------------
 
-def _stream_root(spark: SparkSession, data_dir: str, job: str) -> str:
-    return f"{_root(spark)}/streams/{data_key(spark, data_dir)}/{job}"
+#: To be raised when stored stream state no longer fits the code.
+STREAM_STATE = 1
+
+
+def _stream_root(spark: SparkSession, data_dir: str, job: str, tables: list[str]) -> str:
+    """The folder of a stream's state, the same for as long as its input only grows.
+
+    A table kept as a folder grows by files and is known by its place; one kept as a single file
+    can only be replaced, so its size and time count too.
+    """
+    inputs = [input_stamp(spark, [table_path(data_dir, t)]) if is_one_file(spark, data_dir, t)
+              else table_path(data_dir, t) for t in tables]
+    return f"{_root(spark)}/streams/{hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]}/{job}-{STREAM_STATE}"
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage landed files as a stream; per file load, the number of data lines staged."""
-    staged = ingest.ingest_landing(spark, data_dir, _stream_root(spark, data_dir, "ingest"))
+    staged = ingest.ingest_landing(spark, data_dir, _stream_root(spark, data_dir, "ingest", ["landing_lines"]))
     return ingest.staged_line_counts(staged)
 
 
 def stream_daily_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running units and revenue per sale date from the sales stream, late lines apart."""
     return totals.running_sales_totals(spark, data_dir,
-                                       _stream_root(spark, data_dir, "sales_totals"))
+                                       _stream_root(spark, data_dir, "sales_totals", ["sales_feed"]))
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the star current from the feed streams, one complete landing day at a time."""
-    root = _stream_root(spark, data_dir, "fact_upsert")
+    """Keep the star current from the feed streams, one landing day at a time. All that the tables
+    hold has landed, so their last day counts as complete."""
+    root = _stream_root(spark, data_dir, "fact_upsert", FEED_TABLES)
     store = WarehouseStore(spark, f"{root}/warehouse")
-    _, star = stream_warehouse.stream_fact_upsert(spark, data_dir, root, store)
+    _, star = stream_warehouse.stream_fact_upsert(spark, data_dir, root, store, input_closed=True)
     return fact_by_grain(star)
 
 

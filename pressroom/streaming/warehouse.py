@@ -54,7 +54,7 @@ def complete_through(pending: dict[str, DataFrame], input_closed: bool) -> _dt.d
 
 
 def apply_complete_days(store: WarehouseStore, pending: dict[str, DataFrame],
-                        dictionary: DataFrame, input_closed: bool = True) -> tuple[int, Star]:
+                        dictionary: DataFrame, input_closed: bool = False) -> tuple[int, Star]:
     """Apply the complete landing days not yet applied, in order."""
     through = complete_through(pending, input_closed)
     feeds = Feeds(daily=pending["daily_feed"], sales=pending["sales_feed"],
@@ -66,8 +66,12 @@ def apply_complete_days(store: WarehouseStore, pending: dict[str, DataFrame],
     return replay_by_load_day(store, feeds)
 
 
-def stream_fact_upsert(spark: SparkSession, data_dir: str, root: str, store: WarehouseStore
-                       ) -> tuple[int, Star]:
-    """Land the feed streams and apply every complete landing day to the star."""
+def stream_fact_upsert(spark: SparkSession, data_dir: str, root: str, store: WarehouseStore,
+                       input_closed: bool = False) -> tuple[int, Star]:
+    """Land the feed streams and apply every complete landing day to the star.
+
+    While files still arrive, the newest day waits; with ``input_closed`` it is complete as well.
+    """
     pending = land_streams(spark, data_dir, root)
-    return apply_complete_days(store, pending, read_table(spark, data_dir, "data_dictionary"))
+    return apply_complete_days(store, pending, read_table(spark, data_dir, "data_dictionary"),
+                               input_closed)
