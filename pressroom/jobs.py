@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressroom.operators.ordering import preview_rows
-from pressroom.plans import audits, comparisons, extracts, feed_checks, history, landed_files, reports
+from pressroom.plans import audits, comparisons, extracts, feed_checks, history, landed_files, month_close, reports
 from pressroom.plans.cleansing import clean_daily as _clean_daily
 from pressroom.plans.cleansing import clean_meta as _clean_meta
 from pressroom.plans.cleansing import clean_sales as _clean_sales
@@ -797,3 +797,8 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     star, out = _star(spark, data_dir), _output_dir(spark, data_dir, "publish_reports")
     printed = [reports.print_report(report(star), name, out) for name, report in REPORTS.items()]
     return functools.reduce(DataFrame.unionByName, printed)
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's sales as reported when it was closed, and as they stand now."""
+    return month_close.month_close_restatement(read_table(spark, data_dir, "sales_feed"))
