@@ -8,8 +8,9 @@ score found there goes along to the other shards, so most of their boxes are nev
 
 Components are whole numbers, ``floor(scale * x)``, so scores are exact. Defined results: vectors
 that are null or hold a null or non-finite component take no part; vectors of different lengths
-are never compared; equal scores go to the smaller id; rows that repeat a query's id count as
-the query itself.
+are never compared; equal scores go to the smaller id. Rows that repeat a query's id count as the
+query itself, which is asked once, with the smallest of its vectors; other repeated rows each take
+a rank.
 """
 
 from __future__ import annotations
@@ -117,20 +118,22 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, sh
     rows = settle(vectors.where(F.col("vec_id").isNotNull() & usable).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.coalesce(is_query, F.lit(False)).alias("is_query"),
         F.transform(parts, lambda x: F.floor(x * scale)).alias("vector")), "vectors")
-    total, asked = rows.agg(F.count(F.lit(1)), F.count_if("is_query")).first()
-    shards, blocks = max(1, -(-total // shard_rows)), max(1, -(-asked // block_rows))
+    total, n_asked = rows.agg(F.count(F.lit(1)), F.count_if("is_query")).first()
+    shards, blocks = max(1, -(-total // shard_rows)), max(1, -(-n_asked // block_rows))
     rows = rows.select("*", F.size("vector").alias("length"),
                        F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"))
 
-    def at_home(points: pa.Table) -> pa.Table:
-        queries = points.filter(points["is_query"])
-        return _search(points, queries, np.full(len(queries), LOWEST), k)
-
-    home = settle(rows.groupBy("length", "shard").applyInArrow(at_home, FOUND), "home-results")
+    asked = settle(rows.where("is_query").groupBy("vec_id", "shard").agg(F.min("vector").alias("vector"))
+                   .select(F.size("vector").alias("length"), "shard", "vec_id", "vector"), "query-vectors")
+    home_keys = ["length", "shard"]
+    in_own_shard: Callable[[pa.Table, pa.Table], pa.Table] = lambda near, asked_here: _search(
+        near, asked_here, np.full(len(asked_here), LOWEST), k)
+    home = settle(rows.groupBy(*home_keys).cogroup(asked.groupBy(*home_keys)).applyInArrow(in_own_shard, FOUND),
+                  "home-results")
     # With fewer than k at home, anything elsewhere may still count.
     known = home.groupBy("query_id").agg(F.min("score").alias("kth"), F.count(F.lit(1)).alias("n")).select(
         F.col("query_id"), F.when(F.col("n") >= k, F.col("kth")).alias("kth"))
-    queries = (rows.where("is_query").join(known, F.col("vec_id") == F.col("query_id"), "left")
+    queries = (asked.join(known, F.col("vec_id") == F.col("query_id"), "left")
                .withColumn("block", F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(blocks)).cast("int"))
                .withColumn("to", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where("to <> shard")
                .select("length", F.col("to").alias("shard"), "block", "vec_id", "vector",

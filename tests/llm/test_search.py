@@ -29,3 +29,9 @@ def test_matches_all_products(spark):
                       k=k, shard_rows=shard, block_rows=block)
         assert sorted(map(tuple, found.collect())) == _expected(rows, k)
     assert top_k(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 5 == 0).count() == 0
+
+
+def test_repeated_query_rows_are_asked_once(spark):
+    rows = [(0, [1.0])] * 2 + [(0, [2.0])] + [(i, [float(i)]) for i in range(1, 5)] + [(4, [4.0])]
+    found = top_k(spark.createDataFrame([(*r, 1, 2, 3) for r in rows], SCHEMA), F.col("vec_id") == 0, k=5, scale=1)
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found.collect()) == [(1, 4, 4), (2, 4, 4), (3, 3, 3), (4, 2, 2), (5, 1, 1)]
