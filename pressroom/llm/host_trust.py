@@ -6,7 +6,8 @@ the host decides: pages that rules allow seed trust, pages that they block seed
 follows links, since good hosts link to good ones; distrust follows them backwards, from a
 blocked host to those that link to it. Both are personalised PageRanks over host edges. Subdomains
 are joined with the domain above them in both directions, and that one with the next, up to the
-domain of two labels, whether or not the domains between have pages. Pages without a rule lend their host a
+domain that someone registered, whether or not the domains between have pages. Suffixes under which
+strangers register their domains, such as ``co.uk``, join nobody. Pages without a rule lend their host a
 little trust, so a host falls only if blocked pages, its own or its neighbours', weigh more.
 
 Defined results: a url that is null or has no ``://`` has an empty host and path; a host without
@@ -38,6 +39,16 @@ class Rule:
 RULES = (Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"),
          Rule("example.com", "/de/", "block"), Rule("org", "/fr/", "allow"))
 
+#: Suffixes of two labels under which anyone can register a domain; single labels always are such.
+PUBLIC_SUFFIXES = (
+    "ac.jp", "ac.nz", "ac.uk", "ac.za", "blogspot.com", "co.id", "co.il", "co.in", "co.jp", "co.ke", "co.kr", "co.nz",
+    "co.th", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn", "com.co", "com.hk", "com.mx", "com.my", "com.ng",
+    "com.pe", "com.ph", "com.pk", "com.pl", "com.sa", "com.sg", "com.tr", "com.tw", "com.ua", "com.vn", "edu.au",
+    "edu.cn", "github.io", "gitlab.io", "go.jp", "gov.au", "gov.br", "gov.cn", "gov.in", "gov.uk", "herokuapp.com",
+    "ltd.uk", "me.uk", "ne.jp", "net.au", "net.br", "net.cn", "net.nz", "netlify.app", "nhs.uk", "or.jp", "or.kr",
+    "org.au", "org.br", "org.cn", "org.nz", "org.uk", "org.za", "pages.dev", "plc.uk", "sch.uk", "vercel.app",
+    "web.app", "wordpress.com")
+
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
@@ -59,8 +70,9 @@ def split_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
             .select("page_id", "host", "path", rule.alias("rule"), ruled.alias("ruled")))
 
 
-def host_edges(pages: DataFrame) -> DataFrame:
-    """``src``, ``dst`` and ``n``: links between hosts, and domains joined with their subdomains."""
+def host_edges(pages: DataFrame, suffixes: tuple[str, ...] = PUBLIC_SUFFIXES) -> DataFrame:
+    """``src``, ``dst`` and ``n``: links between hosts, and domains joined with their subdomains
+    unless they are among the public ``suffixes``."""
     hosts = pages.select(_plain(F.regexp_extract(F.coalesce("url", F.lit("")), _URL, 1)).alias("src"),
                          F.coalesce("html", F.lit("")).alias("html"))
     links = (hosts.select("src", F.explode(F.regexp_extract_all("html", F.lit(_LINK), 1)).alias("dst"))
@@ -72,7 +84,7 @@ def host_edges(pages: DataFrame) -> DataFrame:
              .select(F.split("src", r"\.").alias("labels")).select(chain.alias("up"))
              .select(F.explode(F.expr("arrays_zip(slice(up, 1, size(up) - 1), slice(up, 2, size(up) - 1))")).alias("step"))
              .select(F.col("step")["0"].alias("src"), F.col("step")["1"].alias("dst"), F.lit(1).cast("long").alias("n"))
-             .distinct())
+             .where(~F.col("dst").isin(*suffixes)).distinct())
     both = above.unionByName(above.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n"))
     return (links.unionByName(both).where("src <> dst and src <> '' and dst <> ''")
             .groupBy("src", "dst").agg(F.sum("n").alias("n")))
@@ -93,7 +105,8 @@ def spread(seeds: DataFrame, edges: DataFrame, rounds: int = 8, damping: float =
     return settle(now, "host-mass")
 
 
-def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, unruled_trust: float = 0.25) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, unruled_trust: float = 0.25,
+               suffixes: tuple[str, ...] = PUBLIC_SUFFIXES) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``) of every page.
 
     ``unruled_trust`` is the trust that a page without a rule gives its host; an allowed page gives 1.
@@ -104,7 +117,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, unruled_trust:
         F.count_if(F.col("ruled") == "block").cast("double").alias("distrust"))
     seeds = (per_host.select("host", F.explode(F.create_map(
         F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "mass")).where("mass > 0"))
-    edges = settle(host_edges(pages), "host-edges")
+    edges = settle(host_edges(pages, suffixes), "host-edges")
     both = edges.select(F.lit("trust").alias("kind"), "src", "dst", "n").unionByName(
         edges.select(F.lit("distrust").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"), "n"))
     fallen = (spread(seeds, both).groupBy("host")

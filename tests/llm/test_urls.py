@@ -46,3 +46,11 @@ def test_distrust_passes_domains_without_pages(spark):
         (f"x.{d}.xyz", f"{d}.xyz") for d in ("farm", "calm")}
     found = rows_of(judge_urls(pages, (Rule("farm.xyz", "/spam/", "block"),)), "page_id")
     assert [found[i].verdict for i in (0, 100, 101, 102)] == ["block", "block", "allow", "allow"]
+
+
+def test_strangers_under_a_public_suffix_are_not_joined(spark):
+    urls = [f"http://farm.co.uk/spam/{i}" for i in range(60)] + [
+        "http://www.school.co.uk/", "http://baker.co.uk/", "http://shop.farm.co.uk/"]
+    pages = spark.createDataFrame([(i, u, None, 1, 1) for i, u in enumerate(urls)], SCHEMA)
+    found = rows_of(judge_urls(pages, (Rule("farm.co.uk", "/spam/", "block"),)), "page_id")
+    assert [found[i].verdict for i in (0, 60, 61, 62)] == ["block", "allow", "allow", "block"]
