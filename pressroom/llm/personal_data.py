@@ -8,7 +8,9 @@ text, and what they find maps back to the characters that it came from.
 
 Defined results: spans count characters from 0 with an exclusive end. A null or empty text has
 none. Plain spans never change; a disguised identifier is listed as well, unless a plain one
-covers all of it.
+covers all of it. Prose is full of "at" before a site's name, so a bare "at" makes an address only
+with further evidence: a disguised dot, or a word about contact shortly before it. Repeated ids
+each get a row.
 """
 
 from __future__ import annotations
@@ -51,6 +53,12 @@ _SIGN = re.compile(
     r"|(?<! ) ++(?:(at) ++(?![0-9]+\.[0-9]+[a-z]*\b(?![.-][a-z0-9]))"
     r"(?=[a-z0-9-]+(?: +dot +| *[\[({] *dot *[\])}] *|\.)[a-z0-9-])|(dot) ++)", re.I)
 
+_BARE_AT = re.compile(r" +at +", re.I)
+_CONTACT = re.compile(r"\b(?:e-?mails?|mail|contact|write|reach|message|address|ask|send|forward|reply|cc)\b", re.I)
+#: How far before an address a word about contact counts, in characters.
+NEARBY = 60
+NOT_NAMES = frozenset("available everyone her here him it me online out someone support them there us you".split())
+
 
 def _luhn(digits: str) -> bool:
     total = 0
@@ -100,6 +108,19 @@ def _rewrites(text: str) -> list[tuple[int, int, str]]:
     return kept
 
 
+def _is_address(text: str, start: int, end: int) -> bool:
+    """Whether a disguised e-mail address is one, and not a site's name after a bare "at"."""
+    parts = _BARE_AT.split(text[start:end], maxsplit=1)
+    if len(parts) < 2:
+        return True
+    local, domain = parts
+    if re.match(r"www\b", domain, re.I) or text.startswith("/", end):
+        return False
+    if not domain.replace(".", "").replace("-", "").isalnum() or " " in local:
+        return True
+    return local.lower() not in NOT_NAMES and bool(_CONTACT.search(text[max(0, start - NEARBY):start]))
+
+
 def disguised_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of identifiers that only the rewritten text shows."""
     changes = _rewrites(text)
@@ -128,7 +149,7 @@ def disguised_spans(text: str) -> list[tuple[int, int, str]]:
         first, last = sources[i], sources[j]
         source = (first[0] + (start - starts[i]) * first[2],
                   last[0] + end - starts[j] if last[2] else last[1])
-        if i != j or not first[2]:
+        if (i != j or not first[2]) and (kind != "email" or _is_address(text, *source)):
             found.append((*source, kind))
     return found
 

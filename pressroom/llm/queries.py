@@ -93,7 +93,7 @@ def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         spans, lambda x: F.concat_ws(":", x.kind, x.start.cast("string"), x.end.cast("string"))))
     return found.select("doc_id", *map(count, personal_data.KINDS),
                         F.sha2(listed(F.filter("found", lambda x: x.plain)), 256).alias("base_sha256"),
-                        listed(F.col("found")).alias("spans"))
+                        listed(F.col("found")).alias("spans"), F.size("found").cast("long").alias("n_spans"))
 
 
 def phrases(spark: SparkSession, data_dir: str) -> DataFrame:

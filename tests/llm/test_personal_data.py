@@ -40,6 +40,7 @@ def test_disguised_identifiers():
     for text, kind, source in (
             ("write to jane dot doe at example dot org now", "email", "jane dot doe at example dot org"),
             ("write to jane at example.com", "email", "jane at example.com"),
+            ("his jane at example dot com works", "email", "jane at example dot com"),
             ("jane.doe [at] example (dot) org!", "email", "jane.doe [at] example (dot) org"),
             ("mail jаne@exаmple.org", "email", "jаne@exаmple.org"),
             ("call plus four four two zero seven nine four six zero nine five eight.", "phone",
@@ -51,7 +52,9 @@ def test_disguised_identifiers():
             ("host １９２.0.2.1 up", "ip", "１９２.0.2.1")):
         assert source in [text[a:b] for a, b, k, plain in find_spans(text) if k == kind], text
     for text in ("meet me at the dot", "one two three", "at noon dot", "Привет, как дела?", "look at this",
-                 "a rate at 3.5 percent", "we met at 9.30am."):
+                 "a rate at 3.5 percent", "we met at 9.30am.",
+                 "available at www.example.com", "look at github.com", "met at example.org", "write to us at example.com",
+                 "the mail server runs at example.org/status", "contact forms at www dot example dot org"):
         assert find_spans(text) == []
 
 
