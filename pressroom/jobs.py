@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressroom.operators.ordering import preview_rows
-from pressroom.plans import audits, comparisons, extracts, feed_checks, history, landed_files, month_close, reports
+from pressroom.plans import audits, code_spellings, comparisons, extracts, feed_checks, history, landed_files, month_close, reports
 from pressroom.plans.cleansing import clean_daily as _clean_daily
 from pressroom.plans.cleansing import clean_meta as _clean_meta
 from pressroom.plans.cleansing import clean_sales as _clean_sales
@@ -802,3 +802,13 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's sales as reported when it was closed, and as they stand now."""
     return month_close.month_close_restatement(read_table(spark, data_dir, "sales_feed"))
+
+
+def merge_code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star with one spelling per DC, edition and channel code, into a store of its own, and
+    return the codes that this changes; readings that stay rejected are stored with their reason."""
+    store = WarehouseStore(spark, f"{_root(spark)}/merged-codes/{data_key(spark, data_dir)}/{uuid.uuid4().hex}")
+    _, merged = _build(store, code_spellings.merge_codes(read_feeds(spark, data_dir)), input_key=data_key(spark, data_dir))
+    return code_spellings.spelling_effects(
+        _current(spark, data_dir, "daily_feed", ["stncode"]), _current(spark, data_dir, "sales_feed", ["edid", "chnl"]),
+        fact_by_grain(_star(spark, data_dir)), fact_by_grain(merged))
