@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressroom.operators.ordering import preview_rows
-from pressroom.plans import audits, code_spellings, comparisons, extracts, feed_checks, history, landed_files, month_close, reports
+from pressroom.plans import audits, code_spellings, comparisons, extracts, feed_checks, history, landed_files, month_close, rejected_readings, reports
 from pressroom.plans.cleansing import clean_daily as _clean_daily
 from pressroom.plans.cleansing import clean_meta as _clean_meta
 from pressroom.plans.cleansing import clean_sales as _clean_sales
@@ -549,32 +549,33 @@ REPORTS = {
 def warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, verify, then report: the warehouse's run order, with each step's row count.
 
-    The load is gated by the constraints; then the audits must all be zero before any
+    The constraints and both key audits must find nothing before the load is published and any
     report runs. Reports are written beside the published version.
     """
     store = _store(spark, data_dir)
-    version, star = _build(store, read_feeds(spark, data_dir),
-                           input_key=data_key(spark, data_dir))
-    steps = [("build_warehouse", fact_by_grain(star).count())]
-    checks = {
-        "enforce_constraints": audits.enforce_constraints(star),
-        "null_key_audit": audits.null_key_audit(star.fact),
-        "orphan_key_audit": audits.orphan_key_audit(star),
-    }
-    for name, df in checks.items():
-        rows = df.collect()
-        failed = [r for r in rows if any(isinstance(v, int) and v for v in r.asDict().values())]
-        if failed:
-            raise RuntimeError(f"{name} failed; reports not produced: {failed}")
-        steps.append((name, len(rows)))
-        log.info("%s: %d rows", name, len(rows))
+    steps = []
+
+    def done(name: str, rows: int) -> None:
+        steps.append((name, rows))
+        log.info("%s: %d rows", name, rows)
+
+    def verify(loaded: Star) -> dict[str, int]:
+        done("build_warehouse", fact_by_grain(loaded).count())
+        found = audits.constraint_violations(loaded)
+        done("enforce_constraints", len(found))
+        for name, df in (("null_key_audit", audits.null_key_audit(loaded.fact)),
+                         ("orphan_key_audit", audits.orphan_key_audit(loaded))):
+            rows = df.collect()
+            found |= {f"{name}.{column}": n for row in rows for column, n in row.asDict().items()}
+            done(name, len(rows))
+        return found
+
+    version, star = _build(store, read_feeds(spark, data_dir), input_key=data_key(spark, data_dir), gate=verify)
     out_dir = f"{store.root}/reports/v{version:06d}/{uuid.uuid4().hex}"
     for name, report in REPORTS.items():
         path = f"{out_dir}/{name}"
         report(star).write.mode("errorifexists").parquet(path)
-        count = spark.read.parquet(path).count()
-        steps.append((name, count))
-        log.info("%s: %d rows", name, count)
+        done(name, spark.read.parquet(path).count())
     return spark.createDataFrame(
         [(i + 1, name, n) for i, (name, n) in enumerate(steps)],
         "step_no int, step string, row_count bigint")
@@ -758,6 +759,13 @@ def fill_missing_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return late
 
 
+def retry_rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add readings that the day-by-day load rejected for an unknown DC and that later metadata
+    describes, in a new version of its star; returns the fact grains that this changes."""
+    store = _store(spark, data_dir, "replay")
+    return rejected_readings.retry_rejected(store, *replay_by_load_day(store, read_feeds(spark, data_dir)))
+
+
 def reload_keeping_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all landing days, apply the last one again and reload the whole star, with every id
     as first published; returns the register of ids."""

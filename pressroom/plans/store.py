@@ -173,6 +173,15 @@ class WarehouseStore:
                 return self.spark.read.schema(REGISTER_SCHEMA).parquet(path)
         return None
 
+    def replayed_loads(self, version: int | None) -> list[int]:
+        """The versions whose loads, one after another, made up a star replayed by landing day."""
+        loads = []
+        while version is not None:
+            manifest = self.manifest(version)
+            loads.append(manifest.get("loaded_by", version))
+            version = manifest["before"]
+        return loads[::-1]
+
     def read_rejected(self, version: int) -> DataFrame:
         path = f"{self._dir(version)}/rejected_daily"
         return self.spark.read.schema(REJECTED_SCHEMA).parquet(path)
@@ -261,7 +270,8 @@ class Version:
         self.write_table(name, df)
         before = self.store.manifest(earlier)
         tables = {t: before.get("tables", {}).get(t, earlier) for t in STAR_TABLES if t != "fact_production_sales"}
-        manifest = {**before, **manifest, "fact_parts": before["fact_parts"], "tables": {**tables, name: self.number}}
+        manifest = {**before, **manifest, "fact_parts": before["fact_parts"], "tables": {**tables, name: self.number},
+                    "loaded_by": before.get("loaded_by", earlier)}
         self.store._fs.write_whole(f"{self.base}/{MANIFEST}", json.dumps(manifest, sort_keys=True))
         return self.number, self.store.read(self.number)
 

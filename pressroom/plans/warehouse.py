@@ -147,7 +147,7 @@ def _as_of(existing: DataFrame, new: DataFrame, by: Sequence[str], batch_type) -
     return existing.withColumn("first_batch", F.lit(None).cast(batch_type)).unionByName(new)
 
 
-def _fact_rows(rolled: DataFrame, products: DataFrame, channels: DataFrame) -> DataFrame:
+def fact_rows(rolled: DataFrame, products: DataFrame, channels: DataFrame) -> DataFrame:
     """Roll-up rows keyed by surrogate ids, with a stable hash id and the partition year."""
     p = products.select("product_id", F.col("edid").alias("__edid"), F.col("typ").alias("__typ"))
     on_product = rolled["edid"].eqNullSafe(p["__edid"]) & rolled["typ"].eqNullSafe(p["__typ"])
@@ -261,7 +261,7 @@ def load_batches(existing: Star, feeds: Feeds, by: Sequence[str] = (),
                      .union(sales.select(F.trunc("sale_dt", "month"))).distinct().collect())
     stored = conform_to(existing.fact, "fact_production_sales") \
         .where((F.col("year_no") * 12 + F.col("month_no")).isin([12 * y + m for y, m in touched]))
-    incoming = _fact_rows(rolled, dims["dim_product"], dims["dim_channel"])
+    incoming = fact_rows(rolled, dims["dim_product"], dims["dim_channel"])
     fact = fact_upsert(stored, conform_to(incoming, "fact_production_sales"))
     star = Star(**dims, fact_production_sales=fact)
     rejected = rejected.select(*[c for c in rejected.columns if c not in by])
@@ -284,9 +284,9 @@ def latest_load_time(feeds: Feeds) -> Column:
     return times.agg(F.max("load_time")).scalar()
 
 
-def build_warehouse(store: WarehouseStore, feeds: Feeds, load_ts=None, input_key: str = ""
-                    ) -> tuple[int, Star]:
-    """Full load into an empty star, gated by the constraints and published as one version.
+def build_warehouse(store: WarehouseStore, feeds: Feeds, load_ts=None, input_key: str = "",
+                    gate=constraint_violations) -> tuple[int, Star]:
+    """Full load into an empty star, published as one version once ``gate`` finds no violations.
 
     ``input_key`` names the input data set in the manifest, so later readers can tell
     which input a published star holds.
@@ -296,8 +296,7 @@ def build_warehouse(store: WarehouseStore, feeds: Feeds, load_ts=None, input_key
     version = store.begin()
     load = load_batches(empty_star(spark), feeds, load_ts=stamp, stage=version.stage,
                         write_table=version.write_table, register=store.register())
-    return version.publish(load.star, load.rejected, {"kind": "full", "input": input_key},
-                           gate=constraint_violations)
+    return version.publish(load.star, load.rejected, {"kind": "full", "input": input_key}, gate=gate)
 
 
 def incremental_load(store: WarehouseStore, batch: Feeds, load_ts=None,
@@ -370,6 +369,10 @@ def replay_by_load_day(store: WarehouseStore, feeds: Feeds, days_per_commit: int
     latest = store.latest()
     if latest is not None and latest[1].get("kind") == "replay":
         version, manifest = latest
+        if "completes" in manifest:
+            # Days apply to the star as replayed, without the readings added to it afterwards.
+            version = manifest["completes"]
+            manifest = store.manifest(version)
         done = _dt.date.fromisoformat(manifest["applied_through"])
         if repeat_last or lines.get(done) != manifest["last_day_lines"]:
             version = manifest["before"]
