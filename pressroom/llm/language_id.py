@@ -29,6 +29,8 @@ BITS = 12
 SIZE = 1 << BITS
 #: Texts counted together, and bytes looked at together.
 GROUP, SLICE = 64, 1 << 22
+#: Parts of a language that each pick training texts.
+PARTS = 16
 
 _FOLD = np.full(256, 0x20, np.uint8)
 _FOLD[0x80:] = np.arange(0x80, 0x100)
@@ -77,10 +79,13 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
 def fit_languages(labelled: DataFrame, per_lang: int = 400, clusters: int = 3) -> LanguageModel:
     """Fit on ``labelled`` (``doc_id``, ``text``, ``lang``); rows without text or language are left out."""
     rows = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    picked = (rows.select("doc_id", F.col("lang").alias("of"))
-              .withColumn("nth", F.row_number().over(
-                  Window.partitionBy("of").orderBy(F.xxhash64("doc_id"), "doc_id")))
-              .where(F.col("nth") <= per_lang).select(F.col("doc_id").alias("id")).distinct())
+    # Each language is dealt into parts that pick first, so that no task ranks all rows of a common one.
+    drawn = [F.xxhash64("doc_id"), F.col("doc_id")]
+    ids = rows.select("doc_id", F.col("lang").alias("of")).withColumn("part", F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(PARTS)))
+    for keys in (["of", "part"], ["of"]):
+        ids = (ids.withColumn("nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*drawn)))
+               .where(F.col("nth") <= per_lang).drop("nth"))
+    picked = ids.select(F.col("doc_id").alias("id")).distinct()
     # At most per_lang ids of each language.
     sample = settle(rows.join(F.broadcast(picked), F.col("doc_id") == F.col("id"), "left_semi")
                     .select("lang", "text"), "language-sample")
