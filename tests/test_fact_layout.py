@@ -38,12 +38,12 @@ def test_one_shuffle_by_date_from_lines_to_files(spark, by):
 
 def test_stored_rows_are_kept_alike_however_many_grains_are_replaced(spark, monkeypatch):
     f = read_feeds(spark, data_dir("sf0.001"))
-    first, later = split_at(f, middle_load_time(f))
+    _, later = split_at(f, middle_load_time(f))
     facts = []
     for few in (stores.FEW_GRAINS, -1):
         monkeypatch.setattr(stores, "FEW_GRAINS", few)
         store = WarehouseStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
-        build_warehouse(store, first)
+        build_warehouse(store, f)
         version, star = incremental_load(store, later)
         assert store.read_staged(version, "replaced_grains").count() > 0
         facts.append([tuple(r) for r in fact_by_grain(star).collect()])
