@@ -49,3 +49,12 @@ def test_stored_rows_are_kept_alike_however_many_grains_are_replaced(spark, monk
         facts.append([tuple(r) for r in fact_by_grain(star).collect()])
     ok, msg = same_rows(*facts)
     assert ok, msg
+
+
+def test_codes_and_margins_stay_out_of_the_shuffle(spark):
+    f = read_feeds(spark, data_dir("sf0.001"))
+    version = WarehouseStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp")).begin()
+    load = load_batches(empty_star(spark), f, [], latest_load_time(f), stage=version.stage, write_table=version.write_table)
+    plan = load.star.fact._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    moved = next(plan[i + 1] for i, node in enumerate(plan) if "RepartitionByExpression [dt#" in node)
+    assert "product_id#" in moved and not re.search("edid#|channel_code#|gross_margin_pct#", moved)
