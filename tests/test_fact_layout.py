@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import tempfile
+from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import same_rows
 from conftest import data_dir
 from pressroom.plans import store as stores
-from pressroom.plans.star import empty_star, fact_by_grain
+from pressroom.plans.star import REJECTED_SCHEMA, empty_star, fact_by_grain, fact_id, table_schema
 from pressroom.plans.store import WarehouseStore
 from pressroom.plans.warehouse import (
     build_warehouse,
@@ -58,3 +61,21 @@ def test_codes_and_margins_stay_out_of_the_shuffle(spark):
     plan = load.star.fact._jdf.queryExecution().optimizedPlan().toString().splitlines()
     moved = next(plan[i + 1] for i, node in enumerate(plan) if "RepartitionByExpression [dt#" in node)
     assert "product_id#" in moved and not re.search("edid#|channel_code#|gross_margin_pct#", moved)
+    assert "unpriced_revenue#" in moved and not re.search(r"[^_]revenue#\d+[,\]]", moved)
+
+
+def test_ids_and_plain_margins_are_told_from_other_columns(spark):
+    # Made-up rows: the margin of one line, the mean of two lines' margins, and no margin for want of revenue.
+    cases = [(1, D(10), 60.0), (2, D(10), 12.5), (3, D(0), None)]
+    schema = table_schema(spark, "fact_production_sales")
+    row = lambda product, revenue, margin: tuple({
+        "time_id": 20240229, "dc_id": "D1", "product_id": product, "channel_id": 1, "revenue": revenue,
+        "binding_cost": D(4), "gross_margin_pct": margin, "year_no": 2024, "month_no": 2}.get(c) for c in schema.names)
+    fact = spark.createDataFrame([row(*c) for c in cases], schema).withColumn("fact_id", fact_id(F.lit(dt.date(2024, 2, 29))))
+    store = WarehouseStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+    _, star = store.begin().publish(empty_star(spark).replace(fact_production_sales=fact),
+                                    spark.createDataFrame([], REJECTED_SCHEMA), {})
+    assert sorted(map(tuple, star.fact.collect())) == sorted(map(tuple, fact.collect()))
+    files = spark.read.parquet(f"{store.root}/v000001/fact_production_sales")
+    assert "fact_id" not in files.columns
+    assert [r[0] for r in files.orderBy("product_id").select("gross_margin_pct").collect()] == [None, 12.5, None]
