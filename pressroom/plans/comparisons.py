@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressroom.operators.marks import marked, marks
+from pressroom.operators.marks import marked, marks, place
 from pressroom.schemas import GRAIN, REPORT_DECIMAL, SUMMED, UNKNOWN
 
 
@@ -14,15 +14,17 @@ def fact_differences(before: DataFrame, after: DataFrame, only_before: str, only
     """The grains on which two facts (as ``fact_by_grain`` gives them) differ, NULL equal to NULL.
 
     ``state`` is ``only_before``, ``only_after``, or ``both`` if a summed measure differs;
-    ``units_<suffix>`` and ``revenue_<suffix>`` are after minus before. Two hashes of every row, of
-    its grain and of all that is compared, tell which grains may differ; only their rows are stacked
-    and grouped in full, which needs no join on keys that may be NULL.
+    ``units_<suffix>`` and ``revenue_<suffix>`` are after minus before. A hash of all that is compared
+    and the place of the grain's hash tell which grains may differ; only their rows are stacked and
+    grouped in full, which needs no join on keys that may be NULL.
     """
-    grain, whole = F.xxhash64(*GRAIN), F.xxhash64(*SUMMED, *GRAIN)
-    hashes = before.select(grain.alias("grain"), whole.alias("whole")).unionByName(
-        after.select(grain.alias("grain"), whole.alias("whole")))
+    # A hash passes over NULLs, so which values are NULL counts as a value of its own.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in (*SUMMED, *GRAIN)])
+    grain, whole = F.xxhash64(*GRAIN), F.xxhash64(*SUMMED, *GRAIN, nulls)
+    hashes = before.select(place(grain).alias("place"), whole.alias("whole")).unionByName(
+        after.select(place(grain).alias("place"), whole.alias("whole")))
     # Equal rows of both facts cancel out.
-    places = marks(hashes.groupBy("grain").agg(F.bit_xor("whole").alias("rest")).where("rest != 0"), "grain")
+    places = marks(hashes.groupBy("place").agg(F.bit_xor("whole").alias("rest")).where("rest != 0"), "place")
     before, after = marked(before, grain, places)[1], marked(after, grain, places)[1]
     sums = F.struct(*SUMMED)
     stacked = (before.select(*GRAIN, sums.alias("old"), F.lit(None).cast(before.select(sums.alias("s")).schema["s"].dataType).alias("new"))

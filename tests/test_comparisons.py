@@ -27,6 +27,12 @@ def test_fact_differences(spark):
     assert set(SUMMED) <= set(old.columns) and fact_differences(old, old, "a", "b", "c", "d").count() == 0
 
 
+def test_a_value_that_moves_to_another_measure_is_a_difference(spark):
+    row = lambda printrun, returns: (dt.date(2024, 1, 1), "D", "E", None, "C", "V", printrun, None, None, None, returns)
+    old, new = spark.createDataFrame([row(7, None)], FACT), spark.createDataFrame([row(None, 7)], FACT)
+    assert [r.state for r in fact_differences(old, new, "stale", "missing", "gap", "different").collect()] == ["different"]
+
+
 def test_vendor_match_check(spark):
     lines = "file_name string, row_num bigint, vendor_id string, bc decimal(18,4)"
     daily = spark.createDataFrame([("f", 1, "V1", D(10)), ("f", 2, "V2", D(20))], lines)
