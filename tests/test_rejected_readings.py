@@ -14,10 +14,10 @@ from conftest import data_dir
 from feeds import feeds, ts
 from pressroom import jobs
 from pressroom.plans import audits
-from pressroom.plans.rejected_readings import retry_rejected
+from pressroom.plans.rejected_readings import recoverable, retry_rejected
 from pressroom.plans.star import fact_by_grain
 from pressroom.plans.store import LoadRejected, WarehouseStore
-from pressroom.plans.warehouse import replay_by_load_day
+from pressroom.plans.warehouse import BATCH, load_day, replay_by_load_day
 from pressroom.sources.tables import read_feeds
 
 
@@ -82,6 +82,19 @@ def test_readings_join_the_lines_of_their_grain(spark, days_per_commit):
         (dt.date(2024, 2, 1), "DC2", "Paperback", "V2"): (1, 4000)}
 
 
+def test_rejected_lines_are_told_apart_where_they_lie(spark):
+    daily = feeds(spark, daily=DAILY).daily.withColumn(BATCH, load_day())
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent by themselves
+    try:
+        tried = recoverable(daily, daily, spark.createDataFrame([("DC2",)], "dc_id string"))
+        assert "SortMergeJoin" not in tried._jdf.queryExecution().executedPlan().toString()
+        found = {(r.file_name, r.pd) for r in tried.where("recovered").collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found == {("a", 10), ("b", 2000), ("c", 4000), ("d", 20000), ("e", 40000)}
+
+
 def test_nothing_to_recover(spark):
     store = _store(spark)
     version, star = replay_by_load_day(store, feeds(spark, daily=DAILY[:1], meta=META[:1]))
