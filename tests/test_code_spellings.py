@@ -7,11 +7,13 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from feeds import feeds, ts
+from feeds import feeds, table, ts
+from pressroom import jobs
 from pressroom.plans.code_spellings import merge_codes, merged_code, spelling_effects
-from pressroom.plans.star import fact_by_grain
+from pressroom.plans.star import empty_star, fact_by_grain
 from pressroom.plans.store import WarehouseStore
 from pressroom.plans.warehouse import build_warehouse
+from pressroom.sources.tables import INPUT_TABLES
 
 
 def test_merged_code(spark):
@@ -49,3 +51,21 @@ def test_spellings_are_merged_in_the_star(spark):
     assert titles == {"E1": "Plain", "E2": "Spilled", "unknown": None}
     units = lambda star: star.fact.agg(F.sum("units_sold")).first()[0]
     assert units(after) == units(before) + 4  # only the reading of DC1 is no longer rejected
+
+
+def test_spellings_are_found_without_moving_lines_to_drop_copies(spark, monkeypatch):
+    folder, none = tempfile.mkdtemp(prefix="feeds-", dir="/tmp"), empty_star(spark)
+    rows = {"daily_feed": [_reading(2, "dc1", "4"), _reading(2, "dc1", "4")],  # a repeated line
+            "sales_feed": [_sale(1, "e1", "CH1", 1), _sale(2, "E1", "CH1", 2),
+                           _sale(1, "E1 ", "ch1", 1) | {"load_time": ts("2024-02-01")}]}  # replaced by the later load
+    for name in INPUT_TABLES:
+        table(spark, name, rows.get(name, [])).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+
+    def moved(*_, **__):
+        raise AssertionError("copies were dropped")
+
+    monkeypatch.setattr(jobs, "current_lines", moved)
+    monkeypatch.setattr(jobs, "_build", lambda *_, **__: (1, none))
+    monkeypatch.setattr(jobs, "_star", lambda *_: none)
+    found = {(r.kind, r.code): r.spellings for r in jobs.merge_code_spellings(spark, folder).collect()}
+    assert found == {("dc", "DC1"): ["dc1"], ("edition", "E1"): ["E1", "e1"]}
